@@ -75,12 +75,14 @@ ROW_KEY_MS = (
     "TRY_CAST(regexp_extract(row_key, '^([0-9]+) ms$', 1) AS BIGINT) END"
 )
 
-# Distinct records with their decoded line and period.
-RECORD_LINES = f"""
+def record_lines(source: str = "messages") -> str:
+    """CTEs ``recs`` (distinct records of ``source``), ``lines`` (decoded line and period)
+    and ``words`` (one row per word occurrence)."""
+    return f"""
 recs AS (
   SELECT topic, "partition", "offset", any_value(value) AS value,
          any_value("timestamp") AS ts, any_value("timestampType") AS ts_type
-  FROM messages GROUP BY topic, "partition", "offset"
+  FROM {source} GROUP BY topic, "partition", "offset"
 ),
 lines AS (
   SELECT topic, "partition", "offset", ts, ts_type, value,
@@ -94,14 +96,22 @@ words AS (
   FROM lines
 )"""
 
-# Word counts per record-time period.
-PERIOD_COUNTS = (
-    RECORD_LINES
-    + """,
+
+def period_counts(source: str = "messages") -> str:
+    """``record_lines`` plus ``counts``: word counts per record-time period."""
+    return (
+        record_lines(source)
+        + """,
 counts AS (
   SELECT batch_time_ms, word, count(*) AS cnt FROM words GROUP BY batch_time_ms, word
 )"""
-)
+    )
+
+
+RECORD_LINES = record_lines()
+
+# Word counts per record-time period.
+PERIOD_COUNTS = period_counts()
 
 # Latest version of every cell.
 LATEST_CELLS = """
