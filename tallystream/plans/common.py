@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,17 +46,23 @@ def launches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    folder = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    A cluster must name one; only a local-mode session without it gets a new folder of
+    its own, since there every task runs on this machine.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            spark.sparkContext.setCheckpointDir(folder)
-            folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir to a folder every executor can reach"
-        )
+        if not folder and sc.master.startswith("local"):
+            folder = tempfile.mkdtemp(prefix="tallystream-")
+        if not folder:
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir to a folder every executor can reach"
+            )
+        sc.setCheckpointDir(folder)
+        folder = sc.getCheckpointDir()
     return folder
 
 
