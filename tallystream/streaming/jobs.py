@@ -18,6 +18,7 @@ record times; counts restart in every batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -43,6 +44,9 @@ class StreamSettings:
     interval such as ``"2 seconds"``. ``dedup_delay`` bounds how long replayed copies are
     remembered (default: for the life of the query, which is exact but keeps one key
     per record in state). ``preview_rows`` is the number of counts printed per batch.
+    ``on_batch(counts, epoch_id)`` runs after a batch is stored, for example to commit
+    source positions or report metrics; if it raises, the query stops and a restart
+    replays that batch.
     """
 
     table_path: str
@@ -51,6 +55,7 @@ class StreamSettings:
     dedup_delay: str | None = None
     preview_rows: int = 10
     state_store: str | None = ROCKSDB_PROVIDER
+    on_batch: Callable[[DataFrame, int], None] | None = None
 
 
 def _trigger(writer, trigger: str):
@@ -62,7 +67,8 @@ def _trigger(writer, trigger: str):
 def _use_state_store(records: DataFrame, settings: StreamSettings) -> None:
     spark = records.sparkSession
     key = "spark.sql.streaming.stateStore.providerClass"
-    if settings.state_store and spark.conf.get(key, None) in (None, ""):
+    current = spark.conf.get(key, "") or ""
+    if settings.state_store and (current == "" or current.endswith("HDFSBackedStateStoreProvider")):
         spark.conf.set(key, settings.state_store)
 
 
@@ -82,16 +88,15 @@ def print_preview(counts: DataFrame, batch_label: str, rows: int) -> None:
         print(f"({r['batch_time_ms']} ms, {r['word']!r}, {r['cnt']})")
 
 
-def _store_batch(table: CellTable, preview_rows: int):
-    def store(counts: DataFrame, epoch_id: int) -> None:
-        counts = counts.persist()
-        try:
-            print_preview(counts, str(epoch_id), preview_rows)
-            table.upsert(encode_cells(counts, table.family), batch_id=epoch_id)
-        finally:
-            counts.unpersist()
-
-    return store
+def _store_counts(table: CellTable, settings: StreamSettings, counts: DataFrame, epoch_id: int):
+    counts = counts.persist()
+    try:
+        print_preview(counts, str(epoch_id), settings.preview_rows)
+        table.upsert(encode_cells(counts, table.family), batch_id=epoch_id)
+        if settings.on_batch is not None:
+            settings.on_batch(counts, epoch_id)
+    finally:
+        counts.unpersist()
 
 
 def start_wordcount_stream(
@@ -115,7 +120,7 @@ def start_wordcount_stream(
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", settings.checkpoint_path)
-        .foreachBatch(_store_batch(table, settings.preview_rows))
+        .foreachBatch(lambda counts, epoch_id: _store_counts(table, settings, counts, epoch_id))
     )
     return _trigger(writer, settings.trigger).start()
 
@@ -171,12 +176,7 @@ def start_live_processing_time_job(records: DataFrame, settings: StreamSettings)
             F.unix_millis("_batch_time").alias("batch_time_ms"),
             F.explode(words(utf8_text("value"))).alias("word"),
         )
-        counts = count_words(tokens, "batch_time_ms").persist()
-        try:
-            print_preview(counts, str(epoch_id), settings.preview_rows)
-            table.upsert(encode_cells(counts, table.family), batch_id=epoch_id)
-        finally:
-            counts.unpersist()
+        _store_counts(table, settings, count_words(tokens, "batch_time_ms"), epoch_id)
 
     writer = stamped.writeStream.option(
         "checkpointLocation", settings.checkpoint_path
