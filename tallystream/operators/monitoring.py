@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions import utf8_text
-from tallystream.operators.ordered import previous_value, running_before
+from tallystream.operators.ordered import previous_value, running_before, with_chunk
 from tallystream.operators.records import RECORD_KEY, distinct_records
 from tallystream.sources.records import RECORD_COLUMNS
 
@@ -59,7 +59,9 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     Each distinct offset is compared with the next smaller present one (a lag computed
     over offset chunks, so one busy partition does not fall into a single task).
     """
-    offsets = records.select(*PARTITION_KEY, "offset").distinct()
+    offsets = with_chunk(
+        records.select(*PARTITION_KEY, "offset").distinct(), "offset", keys=PARTITION_KEY
+    )
     with_prev = previous_value(offsets, PARTITION_KEY, "offset", "offset", "_prev")
     return with_prev.where(F.col("offset") - F.col("_prev") > 1).select(
         *PARTITION_KEY,
@@ -72,10 +74,12 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 def late_records(records: DataFrame, delay_ms: int = 2000) -> DataFrame:
     """Records whose time is more than ``delay_ms`` behind the largest time of the
     earlier offsets of their partition (records without a time are left out)."""
-    timed = (
+    timed = with_chunk(
         distinct_records(records, "timestamp", "timestampType")
         .where(F.col("timestampType") >= 0)
-        .select(*RECORD_KEY, F.unix_millis("timestamp").alias("ts_ms"))
+        .select(*RECORD_KEY, F.unix_millis("timestamp").alias("ts_ms")),
+        "offset",
+        keys=PARTITION_KEY,
     )
     with_max = running_before(timed, PARTITION_KEY, "offset", "ts_ms", "max", "_max_before")
     return with_max.where(F.col("ts_ms") < F.col("_max_before") - delay_ms).select(

@@ -24,12 +24,14 @@ def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
     """One row per ``(topic, partition, offset)``; copies of a replayed record count once.
 
     Pass ``columns`` to keep only those besides the key, so the dedup shuffle carries
-    narrow rows. Copies are exact, so which copy survives does not matter.
+    narrow rows. Rows equal on the key are exact copies, so a ``distinct`` over the kept
+    columns is the same as keying on ``(topic, partition, offset)``, and it plans as a
+    hash aggregate with a map-side partial stage: a record delivered many times is
+    collapsed in each map task before anything is shuffled.
     """
     if columns:
-        keep = list(dict.fromkeys([*RECORD_KEY, *columns]))
-        records = records.select(*keep)
-    return records.dropDuplicates(RECORD_KEY)
+        records = records.select(*dict.fromkeys([*RECORD_KEY, *columns]))
+    return records.distinct()
 
 
 def with_period(records: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
