@@ -270,3 +270,26 @@ def new_words_per_period(cells: DataFrame, start_ms: int, stop_ms: int) -> DataF
     return words_per_row.join(firsts, "key_ms", "left").select(
         "key_ms", "words", F.coalesce("new_words", F.lit(0)).cast("bigint").alias("new_words")
     )
+
+
+def version_churn(cells: DataFrame) -> DataFrame:
+    """Per write version: cells it wrote, how many are still their cell's latest version,
+    and how many a later write superseded.
+
+    Both counts are aggregates over ``(cell, version)`` pairs, so a cell rewritten in
+    every version never gathers its versions in one task.
+    """
+    pairs = cells.select(*CELL_KEY, "batch_id").distinct()
+    written = pairs.groupBy("batch_id").agg(F.count(F.lit(1)).alias("cells"))
+    latest = (
+        pairs.groupBy(*CELL_KEY)
+        .agg(F.max("batch_id").alias("batch_id"))
+        .groupBy("batch_id")
+        .agg(F.count(F.lit(1)).alias("still_latest"))
+    )
+    return written.join(latest, "batch_id", "left").select(
+        "batch_id",
+        "cells",
+        F.coalesce("still_latest", F.lit(0)).cast("bigint").alias("still_latest"),
+        (F.col("cells") - F.coalesce("still_latest", F.lit(0))).cast("bigint").alias("superseded"),
+    )

@@ -280,3 +280,19 @@ SELECT p.key_ms, count(*) AS words,
        count(*) FILTER (WHERE f.key_ms = p.key_ms) AS new_words
 FROM pairs p JOIN firsts f USING (word) GROUP BY p.key_ms
 """
+
+
+def cell_version_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per write version of the cell table: cells written, still latest, superseded."""
+    return ops.version_churn(count_cells(spark, tables_dir))
+
+
+CELL_VERSION_CHURN_SQL = """
+WITH pairs AS (SELECT DISTINCT row_key, family, qualifier, batch_id FROM count_cells),
+latest AS (SELECT row_key, family, qualifier, max(batch_id) AS batch_id FROM pairs GROUP BY ALL)
+SELECT p.batch_id, count(*) AS cells,
+       count(*) FILTER (WHERE l.batch_id = p.batch_id) AS still_latest,
+       count(*) FILTER (WHERE l.batch_id <> p.batch_id) AS superseded
+FROM pairs p JOIN latest l USING (row_key, family, qualifier)
+GROUP BY p.batch_id
+"""

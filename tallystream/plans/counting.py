@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.functions import row_key
+from tallystream.functions import row_key, utf8_text, words
 from tallystream.operators import approx, layout, records
 from tallystream.plans import _sql
 from tallystream.plans.common import messages
@@ -136,6 +136,23 @@ FROM per_record GROUP BY batch_time_ms
 """
 
 
+def topic_period_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts per topic and record-time period: the pooled counts broken down by
+    the topic the records came from."""
+    recs = records.distinct_records(messages(spark, tables_dir), "value", "timestamp")
+    per_topic = records.with_period(recs).select(
+        "topic", "batch_time_ms", F.explode(words(utf8_text("value"))).alias("word")
+    )
+    return records.count_words(per_topic, "topic", "batch_time_ms")
+
+
+TOPIC_PERIOD_COUNTS_SQL = f"""
+WITH {_sql.RECORD_LINES}
+SELECT topic, batch_time_ms, word, count(*) AS cnt FROM words
+GROUP BY topic, batch_time_ms, word
+"""
+
+
 # ---------------------------------------------------------------------------------
 # Layout
 
@@ -190,18 +207,12 @@ SELECT * FROM ranked WHERE rank <= 10
 
 def approx_distinct_words_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct words per period (HyperLogLog++, 1% standard error)."""
-    words = records.word_rows(records.lines(messages(spark, tables_dir)), "batch_time_ms")
-    return approx.approx_distinct_per(words, "batch_time_ms")
+    occurrences = records.word_rows(records.lines(messages(spark, tables_dir)), "batch_time_ms")
+    return approx.approx_distinct_per(occurrences, "batch_time_ms")
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, fraction: float = 0.01) -> DataFrame:
     """Words above ``fraction`` of all word occurrences, with estimated counts."""
-    words = records.word_rows(records.lines(messages(spark, tables_dir)))
-    return approx.heavy_hitters(words, fraction)
+    occurrences = records.word_rows(records.lines(messages(spark, tables_dir)))
+    return approx.heavy_hitters(occurrences, fraction)
 
-
-def word_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(batch_time_ms, word)`` of every word occurrence, for exact comparisons."""
-    return records.word_rows(records.lines(messages(spark, tables_dir)), "batch_time_ms").select(
-        "batch_time_ms", "word", F.lit(1).alias("n")
-    )

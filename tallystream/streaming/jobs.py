@@ -82,6 +82,8 @@ def _distinct_stream(records: DataFrame, dedup_delay: str | None) -> DataFrame:
 
 def print_preview(counts: DataFrame, batch_label: str, rows: int) -> None:
     """Print the batch label and its first ``rows`` counts in (period, word) order."""
+    if rows <= 0:
+        return
     sample = counts.orderBy("batch_time_ms", "word").limit(rows).collect()
     print(f"-------------------------------------------\nBatch: {batch_label}")
     for r in sample:
