@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallystream import PERIOD_MS
 from tallystream.functions import decode_count, parse_row_key, row_key, row_key_is_valid
 from tallystream.functions.cells import is_count
+from tallystream.operators.joins import broadcast_if_small
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 
@@ -88,11 +89,11 @@ def scan_row_range(cells: DataFrame, start: str, stop: str) -> DataFrame:
 def scan_first_rows(cells: DataFrame, n: int = 1) -> DataFrame:
     """Every latest cell of the first ``n`` row keys in text order, with its position.
 
-    The ``n`` keys come from a top-n (no full sort); joining them back is bounded by
-    ``n``, so they are broadcast.
+    The ``n`` keys come from a top-n (no full sort); they are broadcast to the semi-join
+    when ``n`` keys pass the row-count check, which they do for any sensible ``n``.
     """
     keys = cells.select("row_key").distinct().orderBy("row_key").limit(n)
-    chosen = cells.join(F.broadcast(keys), "row_key", "left_semi")
+    chosen = cells.join(broadcast_if_small(keys), "row_key", "left_semi")
     in_row = Window.partitionBy("row_key").orderBy("qualifier")
     return (
         decoded(latest_cells(chosen))

@@ -18,11 +18,12 @@ REASONS = ["bad_utf8", "no_time", "no_words", "null_value"]
 
 def dedupe_with_copies(records: DataFrame) -> DataFrame:
     """One row per ``(topic, partition, offset)`` with its columns and ``copies``, the
-    number of rows it had."""
-    others = [c for c in RECORD_COLUMNS if c not in RECORD_KEY]
-    return records.groupBy(*RECORD_KEY).agg(
-        *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
-    ).select(*RECORD_COLUMNS, "copies")
+    number of rows it had.
+
+    Copies are exact, so grouping on all seven columns equals grouping on the key; it
+    plans as a hash aggregate whose map-side stage folds copies before the shuffle.
+    """
+    return records.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def with_reasons(records: DataFrame) -> DataFrame:

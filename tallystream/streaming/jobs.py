@@ -173,7 +173,7 @@ def start_live_processing_time_job(records: DataFrame, settings: StreamSettings)
     table = CellTable(records.sparkSession, settings.table_path)
 
     def store(batch: DataFrame, epoch_id: int) -> None:
-        distinct = batch.dropDuplicates(RECORD_KEY)
+        distinct = batch.select(*RECORD_KEY, "value", "_batch_time").distinct()
         tokens = distinct.select(
             F.unix_millis("_batch_time").alias("batch_time_ms"),
             F.explode(words(utf8_text("value"))).alias("word"),
