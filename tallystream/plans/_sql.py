@@ -1,4 +1,4 @@
-"""DuckDB fragments shared by the reference statements of the jobs.
+"""DuckDB fragments shared by the SQL statements that state what the jobs return.
 
 Tables are views named after their files. DuckDB has no UTF-8 repair function, so the
 value is repaired on its hex form: one regular expression matches, at every byte, either

@@ -162,8 +162,8 @@ def start_watermarked_counts(
 
 
 def start_live_processing_time_job(records: DataFrame, settings: StreamSettings) -> StreamingQuery:
-    """Counts keyed by the time each micro-batch runs, as the original live job stores
-    them.
+    """Counts keyed by the time each micro-batch runs; record times are ignored and
+    counts restart in every batch.
 
     The batch time is stamped with ``current_timestamp()`` on the stream itself: Spark
     fixes it per micro-batch and records it in the checkpoint, so a replayed batch gets

@@ -130,6 +130,7 @@ def test_period_edges(spark, t, key):
     assert df.select(row_key(period_end_ms("t")).alias("k")).first()["k"] == key
 
 
+# Deliberately malformed byte strings, made up for the test.
 @pytest.mark.parametrize(
     "raw,fixed",
     [("61FF62", "61EFBFBD62"), ("C3", "EFBFBD"), ("E2822061", "EFBFBD2061"), ("C0AF", "EFBFBDEFBFBD"), ("EDA080", "EFBFBDEFBFBDEFBFBD"), ("", "")],
