@@ -41,9 +41,12 @@ class StreamSettings:
     """Where a streaming job keeps its output and progress, and how it triggers.
 
     ``trigger`` is ``"available_now"`` (drain what exists, then stop) or a processing
-    interval such as ``"2 seconds"``. ``dedup_delay`` bounds how long replayed copies are
-    remembered (default: for the life of the query, which is exact but keeps one key
-    per record in state). ``preview_rows`` is the number of counts printed per batch.
+    interval such as ``"2 seconds"``. ``allowed_lateness`` (for example ``"15 minutes"``)
+    bounds the job's state: replayed copies are remembered, and a period's counts kept
+    open, only until the record-time watermark passes them; records arriving later are
+    dropped. Without it every period stays open and every record key is remembered for
+    the life of the query, which is exact but lets state grow with the stream.
+    ``preview_rows`` is the number of counts printed per batch.
     ``on_batch(counts, epoch_id)`` runs after a batch is stored, for example to commit
     source positions or report metrics; if it raises, the query stops and a restart
     replays that batch.
@@ -52,7 +55,7 @@ class StreamSettings:
     table_path: str
     checkpoint_path: str
     trigger: str = "available_now"
-    dedup_delay: str | None = None
+    allowed_lateness: str | None = None
     preview_rows: int = 10
     state_store: str | None = ROCKSDB_PROVIDER
     on_batch: Callable[[DataFrame, int], None] | None = None
@@ -72,14 +75,6 @@ def _use_state_store(records: DataFrame, settings: StreamSettings) -> None:
         spark.conf.set(key, settings.state_store)
 
 
-def _distinct_stream(records: DataFrame, dedup_delay: str | None) -> DataFrame:
-    if dedup_delay is None:
-        return records.dropDuplicates(RECORD_KEY)
-    return records.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(
-        RECORD_KEY
-    )
-
-
 def print_preview(counts: DataFrame, batch_label: str, rows: int) -> None:
     """Print the batch label and its first ``rows`` counts in (period, word) order."""
     if rows <= 0:
@@ -110,14 +105,24 @@ def start_wordcount_stream(
     ``sources.read_broker_stream`` do it).
     """
     _use_state_store(records, settings)
-    distinct = _distinct_stream(records, settings.dedup_delay)
-    lines = distinct.select(
-        period_end_ms(F.unix_millis("timestamp"), period_ms).alias("batch_time_ms"),
-        utf8_text("value").alias("line"),
-    )
-    counts = count_words(
-        lines.select("batch_time_ms", F.explode(words("line")).alias("word")), "batch_time_ms"
-    )
+    if settings.allowed_lateness is None:
+        distinct = records.dropDuplicates(RECORD_KEY)
+        tokens = distinct.select(
+            period_end_ms(F.unix_millis("timestamp"), period_ms).alias("batch_time_ms"),
+            F.explode(words(utf8_text("value"))).alias("word"),
+        )
+        counts = count_words(tokens, "batch_time_ms")
+    else:
+        # Group on the window itself so the watermark can close periods and evict them.
+        timed = records.withWatermark("timestamp", settings.allowed_lateness)
+        distinct = timed.dropDuplicatesWithinWatermark(RECORD_KEY)
+        tokens = distinct.select("timestamp", F.explode(words(utf8_text("value"))).alias("word"))
+        period = F.window("timestamp", f"{period_ms} milliseconds")
+        counts = (
+            tokens.groupBy(period.alias("period"), "word")
+            .agg(F.count(F.lit(1)).alias("cnt"))
+            .select(F.unix_millis(F.col("period.end")).alias("batch_time_ms"), "word", "cnt")
+        )
     table = CellTable(records.sparkSession, settings.table_path)
     writer = (
         counts.writeStream.outputMode("update")

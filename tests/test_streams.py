@@ -165,3 +165,25 @@ def test_stream_equals_batch_count(spark, scratch):
     for r in batch.collect():
         expected.setdefault(f"{r['batch_time_ms']} ms", {})[r["word"]] = r["cnt"]
     assert table_rows(spark, s.table_path) == expected
+
+
+def test_bounded_state_mode_counts_whole_periods_and_drops_too_late(spark, scratch):
+    src = os.path.join(scratch, "in")
+    write_files(
+        src,
+        [
+            rows_at(["a b a"], T0),
+            rows_at(["a"], T0, first_offset=1) + rows_at(["a"], T0, first_offset=1),
+            rows_at(["z"], T0 + 60_000, first_offset=2),
+            # The watermark a batch drops records by is the one of the batch before it.
+            rows_at(["z"], T0 + 62_000, first_offset=3),
+            rows_at(["late"], T0, first_offset=4),
+        ],
+    )
+    s = settings_in(scratch, allowed_lateness="10 seconds")
+    start_wordcount_stream(read_record_stream(spark, src, max_files_per_trigger=1), s).awaitTermination()
+    assert table_rows(spark, s.table_path) == {
+        "1560335060000 ms": {"a": 3, "b": 1},
+        "1560335120000 ms": {"z": 1},
+        "1560335122000 ms": {"z": 1},
+    }
