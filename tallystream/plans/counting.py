@@ -184,10 +184,16 @@ FROM counts GROUP BY batch_time_ms
 """
 
 
-def preview_counts(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+def preview_counts(
+    spark: SparkSession, tables_dir: str, n: int = 10, print_rows: int = 20
+) -> DataFrame:
     """Per period, the first ``n`` words in word order with their counts: the sample
-    the job prints for each batch."""
-    return layout.preview(records.count_per_period(messages(spark, tables_dir)), n)
+    the job prints for each batch. The first ``print_rows`` rows are also printed to the
+    console (a bounded sample; the whole preview is the returned DataFrame)."""
+    result = layout.preview(records.count_per_period(messages(spark, tables_dir)), n)
+    if print_rows > 0:
+        result.orderBy("batch_time_ms", "rank").show(print_rows, truncate=False)
+    return result
 
 
 PREVIEW_COUNTS_SQL = f"""

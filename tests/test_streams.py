@@ -187,3 +187,24 @@ def test_bounded_state_mode_counts_whole_periods_and_drops_too_late(spark, scrat
         "1560335120000 ms": {"z": 1},
         "1560335122000 ms": {"z": 1},
     }
+
+
+def test_record_time_job_restart_neither_loses_nor_doubles(spark, scratch):
+    src = os.path.join(scratch, "in")
+    batches = [rows_at(["a b a"], T0), rows_at(["a c"], T0, first_offset=1), rows_at(["c"], T0, first_offset=2)]
+    write_files(src, batches)
+    crashed = []
+
+    def crash_once(counts, epoch_id):
+        if epoch_id == 1 and not crashed:
+            crashed.append(epoch_id)
+            raise RuntimeError("stopped after the second write")
+
+    s = settings_in(scratch, on_batch=crash_once)
+    q = start_wordcount_stream(read_record_stream(spark, src, max_files_per_trigger=1), s)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    q = start_wordcount_stream(read_record_stream(spark, src, max_files_per_trigger=1), s)
+    q.awaitTermination()
+    assert crashed == [1]
+    assert table_rows(spark, s.table_path) == {"1560335060000 ms": {"a": 3, "b": 1, "c": 2}}
