@@ -196,7 +196,7 @@ WITH per_row AS (
   SELECT row_key, count(DISTINCT (family, qualifier)) AS cells FROM count_cells GROUP BY row_key
 )
 SELECT row_key, {_sql.ROW_KEY_VALID} AS valid, {_sql.ROW_KEY_MS} AS key_ms,
-       make_timestamp(({_sql.ROW_KEY_MS} - 2000) * 1000) AS period_start, cells
+       to_timestamp(0) + to_milliseconds({_sql.ROW_KEY_MS} - 2000) AS period_start, cells
 FROM per_row
 """
 
