@@ -11,11 +11,15 @@ from tallystream.functions._col import as_col
 def encode_count(cnt: Column | str) -> Column:
     """Four big-endian bytes of a count.
 
-    The cast to INT fails the job (ANSI ``CAST_OVERFLOW``) for a count above 2147483647
-    instead of silently wrapping or truncating; the mask keeps exactly 32 bits.
+    A count outside the signed 32-bit range fails the job (whatever the session's ANSI
+    setting) instead of silently wrapping or truncating; the mask keeps exactly 32 bits.
     """
-    as_int = as_col(cnt).cast("int").cast("bigint")
-    return F.unhex(F.lpad(F.hex(as_int.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
+    c = as_col(cnt).cast("bigint")
+    fits = c.between(F.lit(-(2**31)), F.lit(2**31 - 1))
+    checked = F.when(fits | c.isNull(), c).otherwise(
+        F.raise_error(F.concat(F.lit("COUNT_OVERFLOW: count does not fit 32 bits: "), c.cast("string")))
+    )
+    return F.unhex(F.lpad(F.hex(checked.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
 
 
 def decode_count(value: Column | str) -> Column:

@@ -106,10 +106,16 @@ def test_encode_count(spark, cnt, hexed):
     assert row["d"] == cnt
 
 
-def test_encode_count_overflow_fails(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_encode_count_overflow_fails(spark, ansi):
     df = spark.createDataFrame([(2147483648,)], "cnt bigint")
-    with pytest.raises(Exception, match="CAST_OVERFLOW"):
-        df.select(encode_count("cnt")).collect()
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception, match="COUNT_OVERFLOW"):
+            df.select(encode_count("cnt")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 @pytest.mark.parametrize(
