@@ -19,6 +19,8 @@ from tallystream.functions.cells import is_count
 from tallystream.operators.joins import broadcast_if_small
 
 CELL_KEY = ["row_key", "family", "qualifier"]
+# Largest epoch-millisecond magnitude a Spark timestamp holds (about year 294,000).
+TIMESTAMP_MAX_MS = 9_000_000_000_000_000
 
 
 def latest_cells(cells: DataFrame) -> DataFrame:
@@ -194,7 +196,10 @@ def row_key_report(cells: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
         "row_key",
         row_key_is_valid("row_key").alias("valid"),
         key_ms.alias("key_ms"),
-        F.timestamp_millis(key_ms - F.lit(period_ms)).alias("period_start"),
+        F.when(
+            key_ms.between(-TIMESTAMP_MAX_MS, TIMESTAMP_MAX_MS),
+            F.timestamp_millis(key_ms - F.lit(period_ms)),
+        ).alias("period_start"),
         "cells",
     )
 
