@@ -52,11 +52,17 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
-def lines(records: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
-    """``(batch_time_ms, line)`` of every distinct record; ``line`` is null for a null value."""
-    return with_period(distinct_records(records, "value", "timestamp"), period_ms).select(
-        "batch_time_ms", utf8_text("value").alias("line")
-    )
+def lines(
+    records: DataFrame, period_ms: int = PERIOD_MS, already_distinct: bool = False
+) -> DataFrame:
+    """``(batch_time_ms, line)`` of every distinct record; ``line`` is null for a null value.
+
+    Pass ``already_distinct=True`` for records known to hold no copies (such as the
+    output of a deduplication run): the copy-folding shuffle is then skipped and the
+    count below needs only its own shuffle.
+    """
+    recs = records if already_distinct else distinct_records(records, "value", "timestamp")
+    return with_period(recs, period_ms).select("batch_time_ms", utf8_text("value").alias("line"))
 
 
 def word_rows(lines_df: DataFrame, *keep: str) -> DataFrame:
@@ -91,9 +97,13 @@ def count_words(word_df: DataFrame, *keys: str) -> DataFrame:
     return word_df.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def count_per_period(records: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
+def count_per_period(
+    records: DataFrame, period_ms: int = PERIOD_MS, already_distinct: bool = False
+) -> DataFrame:
     """``(batch_time_ms, word, cnt)``: exact word counts per record-time period."""
-    return count_words(word_rows(lines(records, period_ms), "batch_time_ms"), "batch_time_ms")
+    return count_words(
+        word_rows(lines(records, period_ms, already_distinct), "batch_time_ms"), "batch_time_ms"
+    )
 
 
 def period_summary(records: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:

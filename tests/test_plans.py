@@ -50,3 +50,14 @@ def test_word_count_shuffles_twice(spark):
     plan = plan_of(counting.count_per_batch(spark, tables("sf0.001")))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "partial_count" in plan
+
+
+def test_counting_deduplicated_records_skips_the_fold(spark):
+    from tallystream.operators.records import count_per_period
+    from tallystream.plans import monitoring
+
+    clean = monitoring.dedupe_replayed_records(spark, tables("sf0.001")).drop("copies")
+    fast = count_per_period(clean, already_distinct=True)
+    assert plan_of(fast).count("Exchange hashpartitioning") == 1
+    reference = counting.count_per_batch(spark, tables("sf0.001"))
+    assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, reference.collect()))
