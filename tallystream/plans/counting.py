@@ -189,9 +189,14 @@ def preview_counts(
 ) -> DataFrame:
     """Per period, the first ``n`` words in word order with their counts: the sample
     the job prints for each batch. The first ``print_rows`` rows are also printed to the
-    console (a bounded sample; the whole preview is the returned DataFrame)."""
+    console (a bounded sample; the whole preview is the returned DataFrame).
+
+    The preview holds at most ``n`` rows per period, so it is checkpointed once and both
+    the printout and the result read that copy instead of recomputing the counts.
+    """
     result = layout.preview(records.count_per_period(messages(spark, tables_dir)), n)
     if print_rows > 0:
+        result = result.checkpoint()
         result.orderBy("batch_time_ms", "rank").show(print_rows, truncate=False)
     return result
 
