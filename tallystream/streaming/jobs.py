@@ -5,8 +5,13 @@ counts per 2-second record-time period -> preview + upsert into the cell table,
 table version per micro-batch. A period's records may arrive over several micro-batches,
 so the counts are a streaming aggregation in update mode: each batch emits the new
 totals of the (period, word) pairs it touched, and the upsert replaces those cells.
-Progress and state live in the checkpoint; the sink writes version ``epoch_id`` with
-dynamic partition overwrite, so a batch replayed after a failure rewrites the same files.
+Progress and state live in the checkpoint; the sink writes version ``base + epoch_id``
+with dynamic partition overwrite, so a batch replayed after a failure rewrites the same
+files. ``base`` is one above the table's highest version when the query first starts
+and is kept next to the checkpoint, so a stream can join a table that already holds
+versions and a restart keeps numbering where it left off. With
+``StreamSettings.allowed_lateness`` the job closes periods behind a watermark and its
+state stays bounded.
 
 ``start_watermarked_counts`` is the event-time variant: a watermark closes each period
 after the allowed delay, records of a closed period are dropped, and each period is
@@ -85,11 +90,40 @@ def print_preview(counts: DataFrame, batch_label: str, rows: int) -> None:
         print(f"({r['batch_time_ms']} ms, {r['word']!r}, {r['cnt']})")
 
 
+VERSION_BASE_FILE = "_cell_table_version_base"
+
+
+def version_base(table: CellTable, checkpoint_path: str) -> int:
+    """The first table version of the stream checkpointed at ``checkpoint_path``.
+
+    Fixed when the stream first starts (one above the table's highest version) and
+    read back on every restart from a small file next to the checkpoint.
+    """
+    spark = table.spark
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint_path.rstrip('/')}/{VERSION_BASE_FILE}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path):
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path)))
+        try:
+            return int(reader.readLine().strip())
+        finally:
+            reader.close()
+    base = table.next_batch_id()
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(str(base).encode("ascii")))
+    finally:
+        out.close()
+    return base
+
+
 def _store_counts(table: CellTable, settings: StreamSettings, counts: DataFrame, epoch_id: int):
     counts = counts.persist()
     try:
         print_preview(counts, str(epoch_id), settings.preview_rows)
-        table.upsert(encode_cells(counts, table.family), batch_id=epoch_id)
+        base = version_base(table, settings.checkpoint_path)
+        table.upsert(encode_cells(counts, table.family), batch_id=base + epoch_id)
         if settings.on_batch is not None:
             settings.on_batch(counts, epoch_id)
     finally:

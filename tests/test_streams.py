@@ -208,3 +208,18 @@ def test_record_time_job_restart_neither_loses_nor_doubles(spark, scratch):
     q.awaitTermination()
     assert crashed == [1]
     assert table_rows(spark, s.table_path) == {"1560335060000 ms": {"a": 3, "b": 1, "c": 2}}
+
+
+def test_stream_joins_a_table_that_already_has_versions(spark, scratch):
+    s = settings_in(scratch)
+    table = CellTable(spark, s.table_path)
+    old = spark.createDataFrame(
+        [("1560335060000 ms", "word_counts", "a", b"\x00\x00\x00\x09"), ("1560335060000 ms", "word_counts", "q", b"\x00\x00\x00\x02")],
+        "row_key string, family string, qualifier string, value binary",
+    )
+    table.upsert(old, batch_id=7)
+    src = os.path.join(scratch, "in")
+    write_files(src, [rows_at(["a b"], T0), rows_at(["a"], T0, first_offset=1)])
+    start_wordcount_stream(read_record_stream(spark, src, max_files_per_trigger=1), s).awaitTermination()
+    assert table_rows(spark, s.table_path) == {"1560335060000 ms": {"a": 2, "b": 1, "q": 2}}
+    assert min(v for v in table.versions() if v != 7) == 8
