@@ -102,9 +102,9 @@ def maintain_table(spark: SparkSession, args: argparse.Namespace) -> None:
 
     table = CellTable(spark, args.path)
     if args.action == "compact":
-        table.compact()
+        print("current data:", table.compact())
     elif args.action == "compact-files":
-        print("rewrote versions:", table.compact_files())
+        print("current data:", table.compact_files())
     else:
         if not args.tables_dir:
             raise SystemExit("backfill needs the folder of the records table")

@@ -5,9 +5,9 @@ counts per 2-second record-time period -> preview + upsert into the cell table,
 table version per micro-batch. A period's records may arrive over several micro-batches,
 so the counts are a streaming aggregation in update mode: each batch emits the new
 totals of the (period, word) pairs it touched, and the upsert replaces those cells.
-Progress and state live in the checkpoint; the sink writes version ``base + epoch_id``
-with dynamic partition overwrite, so a batch replayed after a failure rewrites the same
-files. ``base`` is one above the table's highest version when the query first starts
+Progress and state live in the checkpoint; the sink appends version ``base + epoch_id``,
+so a batch replayed after a failure only repeats rows already stored, which readers
+count once. ``base`` is one above the table's highest version when the query first starts
 and is kept next to the checkpoint, so a stream can join a table that already holds
 versions and a restart keeps numbering where it left off. With
 ``StreamSettings.allowed_lateness`` the job closes periods behind a watermark and its
