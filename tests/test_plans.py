@@ -61,3 +61,20 @@ def test_counting_deduplicated_records_skips_the_fold(spark):
     assert plan_of(fast).count("Exchange hashpartitioning") == 1
     reference = counting.count_per_batch(spark, tables("sf0.001"))
     assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, reference.collect()))
+
+
+def test_copies_fold_map_side_and_count_once(spark):
+    from tallystream.operators.records import count_per_period
+    from tests.records import record_rows, records_df
+
+    # A hot partition: one record delivered 1,000 times plus a third of all rows.
+    hot = record_rows(["x y"], first_offset=7) * 1000
+    rest = record_rows(["x"] * 500, partition=1) + record_rows(["y"] * 500, partition=0, first_offset=100)
+    df = records_df(spark, hot + rest).repartition(4)
+    counts = count_per_period(df)
+    got = {r["word"]: r["cnt"] for r in counts.collect()}
+    assert got == {"x": 501, "y": 501}
+    plan = plan_of(counts)
+    first_exchange = plan.rindex("Exchange hashpartitioning")
+    below = plan[first_exchange:]
+    assert "HashAggregate(keys=[" in below and "functions=[]" in below
