@@ -119,7 +119,10 @@ def version_base(table: CellTable, checkpoint_path: str) -> int:
 
 
 def _store_counts(table: CellTable, settings: StreamSettings, counts: DataFrame, epoch_id: int):
-    counts = counts.persist()
+    # Cache only when more than the write reads the batch's counts.
+    reused = settings.preview_rows > 0 or settings.on_batch is not None
+    if reused:
+        counts = counts.persist()
     try:
         print_preview(counts, str(epoch_id), settings.preview_rows)
         base = version_base(table, settings.checkpoint_path)
@@ -127,7 +130,8 @@ def _store_counts(table: CellTable, settings: StreamSettings, counts: DataFrame,
         if settings.on_batch is not None:
             settings.on_batch(counts, epoch_id)
     finally:
-        counts.unpersist()
+        if reused:
+            counts.unpersist()
 
 
 def start_wordcount_stream(
