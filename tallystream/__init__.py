@@ -15,6 +15,9 @@ Subpackages:
 * ``streaming``  the continuous jobs (record-time, watermarked, processing-time)
 * ``plans``      whole jobs over stored tables: one function per job taking
                  ``(spark, tables_dir)``
+
+``python -m tallystream`` runs any job from the command line, maintains a cell table, or
+starts the continuous job on a broker.
 """
 
 PERIOD_MS = 2000
