@@ -37,10 +37,11 @@ def latest_cells(cells: DataFrame) -> DataFrame:
 def latest_cells_with_versions(cells: DataFrame) -> DataFrame:
     """Latest version of every cell plus ``versions``, its number of distinct batch ids.
 
-    Copies are folded per ``(cell, batch_id)`` first, then per cell; both stages combine
+    Copies are folded per ``(cell, batch_id)`` first (rows equal there are exact copies,
+    so a hash ``distinct`` does it without sorting), then per cell; both stages combine
     map-side.
     """
-    per_version = cells.groupBy(*CELL_KEY, "batch_id").agg(F.first("value").alias("value"))
+    per_version = cells.select(*CELL_KEY, "batch_id", "value").distinct()
     return per_version.groupBy(*CELL_KEY).agg(
         F.max_by("value", "batch_id").alias("value"),
         F.max("batch_id").alias("batch_id"),
