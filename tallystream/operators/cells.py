@@ -49,25 +49,45 @@ def latest_cells_with_versions(cells: DataFrame) -> DataFrame:
     )
 
 
-def decoded(latest: DataFrame) -> DataFrame:
-    """Add ``cnt`` (the 4-byte count or null), ``value_bytes`` and ``valid``."""
+# Codes at or above this mark a value that is not a 4-byte count; code - mark is its length.
+NOT_A_COUNT = 1 << 40
+
+
+def latest_decoded(cells: DataFrame, *keys: str) -> DataFrame:
+    """The latest version of every cell, decoded: ``cnt`` (null unless the value is a
+    4-byte count), ``value_bytes``, ``valid`` and ``batch_id``, grouped on the cell key
+    plus ``keys``.
+
+    Each value becomes one long (the count, or a mark above the 32-bit range carrying the
+    value's length), so picking the latest is ``max_by`` over two longs: a hash
+    aggregate with fixed-width state instead of a sort of the binary values.
+    """
+    code = F.when(is_count("value"), decode_count("value").cast("bigint")).otherwise(
+        F.lit(NOT_A_COUNT) + F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint")
+    )
+    latest = cells.groupBy(*CELL_KEY, *keys).agg(
+        F.max_by(code, "batch_id").alias("_code"), F.max("batch_id").alias("batch_id")
+    )
+    valid = F.col("_code") < F.lit(NOT_A_COUNT)
     return (
-        latest.withColumn("value_bytes", F.octet_length("value"))
-        .withColumn("valid", is_count("value"))
-        .withColumn("cnt", decode_count("value"))
+        latest.withColumn("valid", valid)
+        .withColumn("cnt", F.when(valid, F.col("_code").cast("int")))
+        .withColumn(
+            "value_bytes",
+            F.when(valid, F.lit(4)).otherwise((F.col("_code") - F.lit(NOT_A_COUNT)).cast("int")),
+        )
+        .drop("_code")
     )
 
 
 def decode_cell_values(cells: DataFrame) -> DataFrame:
     """Latest cells with decoded counts; ``valid`` is false for values not 4 bytes long."""
-    return decoded(latest_cells(cells)).select(
-        "row_key", "qualifier", "value_bytes", "cnt", "valid"
-    )
+    return latest_decoded(cells).select("row_key", "qualifier", "value_bytes", "cnt", "valid")
 
 
 def split_valid_counts(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(counts, quarantined)``: latest cells whose value is a 4-byte count, and the rest."""
-    d = decoded(latest_cells(cells))
+    d = latest_decoded(cells)
     return d.where("valid"), d.where(~F.col("valid"))
 
 
@@ -78,7 +98,7 @@ def get_row(cells: DataFrame, key: str | None = None) -> DataFrame:
         wanted = cells.select(F.min("row_key")).scalar()
     else:
         wanted = F.lit(key)
-    return decoded(latest_cells(cells.where(F.col("row_key") == wanted))).select(
+    return latest_decoded(cells.where(F.col("row_key") == wanted)).select(
         "qualifier", "cnt", "batch_id"
     )
 
@@ -86,7 +106,7 @@ def get_row(cells: DataFrame, key: str | None = None) -> DataFrame:
 def scan_row_range(cells: DataFrame, start: str, stop: str) -> DataFrame:
     """Latest cells with ``start <= row_key < stop`` compared as text, counts decoded."""
     in_range = cells.where((F.col("row_key") >= start) & (F.col("row_key") < stop))
-    return decoded(latest_cells(in_range)).select("row_key", "qualifier", "cnt")
+    return latest_decoded(in_range).select("row_key", "qualifier", "cnt")
 
 
 def scan_first_rows(cells: DataFrame, n: int = 1) -> DataFrame:
@@ -99,7 +119,7 @@ def scan_first_rows(cells: DataFrame, n: int = 1) -> DataFrame:
     chosen = cells.join(broadcast_if_small(keys), "row_key", "left_semi")
     in_row = Window.partitionBy("row_key").orderBy("qualifier")
     return (
-        decoded(latest_cells(chosen))
+        latest_decoded(chosen)
         .withColumn("position", F.row_number().over(in_row).cast("int"))
         .select("row_key", "qualifier", "cnt", F.col("batch_id").alias("version"), "position")
     )
@@ -107,13 +127,13 @@ def scan_first_rows(cells: DataFrame, n: int = 1) -> DataFrame:
 
 def word_series(cells: DataFrame, word: str = "ok") -> DataFrame:
     """The stored count of one word in every row holding it, with the row's time."""
-    latest = decoded(latest_cells(cells.where(F.col("qualifier") == word)))
+    latest = latest_decoded(cells.where(F.col("qualifier") == word))
     return latest.select("row_key", parse_row_key("row_key").alias("key_ms"), "cnt")
 
 
 def period_totals(cells: DataFrame) -> DataFrame:
     """Per row: latest cells, the sum of their readable counts, and unreadable cells."""
-    d = decoded(latest_cells(cells))
+    d = latest_decoded(cells)
     return d.groupBy("row_key").agg(
         F.count(F.lit(1)).alias("cells"),
         F.coalesce(F.sum("cnt"), F.lit(0)).cast("bigint").alias("total"),
@@ -132,11 +152,9 @@ def timed_counts(cells: DataFrame, start_ms: int | None = None, stop_ms: int | N
         keyed = keyed.where(F.col("key_ms") >= start_ms)
     if stop_ms is not None:
         keyed = keyed.where(F.col("key_ms") < stop_ms)
-    latest = keyed.groupBy(*CELL_KEY, "key_ms").agg(
-        F.max_by("value", "batch_id").alias("value")
-    )
-    return latest.where(is_count("value")).select(
-        "key_ms", "row_key", F.col("qualifier").alias("word"), decode_count("value").alias("cnt")
+    latest = latest_decoded(keyed, "key_ms")
+    return latest.where("valid").select(
+        "key_ms", "row_key", F.col("qualifier").alias("word"), "cnt"
     )
 
 
@@ -162,7 +180,7 @@ def top_words(cells: DataFrame, k: int, start_ms: int, stop_ms: int) -> DataFram
 
 def cells_to_wide_rows(cells: DataFrame) -> DataFrame:
     """Each row as a map from word to readable count; a row with none has an empty map."""
-    d = decoded(latest_cells(cells))
+    d = latest_decoded(cells)
     entry = F.when(
         F.col("valid"), F.struct(F.col("qualifier").alias("key"), F.col("cnt").alias("value"))
     )
