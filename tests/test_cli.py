@@ -51,3 +51,8 @@ def test_table_maintenance(spark, scratch):
     maintain_table(spark, argparse.Namespace(path=path, action="backfill", tables_dir=tables("sf0.001")))
     assert table.latest().where("row_key = '1 ms'").count() == 1
     assert table.latest().count() == counting.encode_cells(spark, tables("sf0.001")).count() + 1
+
+
+def test_stream_launch_needs_four_arguments(spark, scratch):
+    with pytest.raises(SystemExit):
+        main(["stream", "b:9092", "t1", "SASL_SSL", "--table", scratch, "--checkpoint", scratch])
