@@ -4,10 +4,11 @@ and range reads, time series and rollups over time ranges of period rows."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystream.operators import cells as ops
 from tallystream.plans import _sql
-from tallystream.plans.common import count_cells
+from tallystream.plans.common import count_cells, work_dir
 
 # Defaults of the time-range reads: the hour before the record traffic and its 30 minutes.
 RANGE_START_MS = 1772434800000
@@ -32,8 +33,15 @@ FROM count_cells GROUP BY row_key, family, qualifier
 
 
 def decode_cell_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest cells with decoded counts; values not 4 bytes long are flagged invalid."""
-    return ops.decode_cell_values(count_cells(spark, tables_dir))
+    """Latest cells with decoded counts; values not 4 bytes long are flagged invalid and
+    also written to a quarantine folder (under the shared checkpoint folder).
+
+    The decoded cells are checkpointed once, so the quarantine write and the result
+    read the same computation.
+    """
+    decoded = ops.decode_cell_values(count_cells(spark, tables_dir)).checkpoint()
+    decoded.where(~F.col("valid")).write.parquet(work_dir(spark, "cell_quarantine"))
+    return decoded
 
 
 DECODE_CELL_VALUES_SQL = f"""
