@@ -7,8 +7,10 @@ retries it; puts replace cells, so a retry is harmless.
 
 The factory is a picklable callable returning an object with
 ``put(table, row_key, cells)`` where ``cells`` maps ``b"family:qualifier"`` to bytes,
-and ``close()`` (the shape of ``happybase.Table.put`` behind a connection). With the
-``happybase`` package installed, :func:`happybase_factory` builds one.
+and ``close()`` (the shape of ``happybase.Table.put`` behind a connection). A client
+that also has ``put_rows(table, rows)`` (``rows`` maps row keys to such cell maps)
+receives each chunk in one call, so it can send it as one batch. With the ``happybase``
+package installed, :func:`happybase_factory` builds such a client.
 """
 
 from __future__ import annotations
@@ -53,6 +55,9 @@ class StoreWriter:
                 client.close()
 
     def _flush(self, client, pending: dict[bytes, dict[bytes, bytes]]) -> None:
+        if hasattr(client, "put_rows"):
+            client.put_rows(self.table, pending)
+            return
         for row_key, cells in pending.items():
             client.put(self.table, row_key, cells)
 
@@ -77,6 +82,11 @@ class _HappyBaseClient:
     def put(self, table: str, row_key: bytes, cells: dict[bytes, bytes]) -> None:
         self._conn.table(table).put(row_key, cells)
 
+    def put_rows(self, table: str, rows: dict[bytes, dict[bytes, bytes]]) -> None:
+        with self._conn.table(table).batch() as batch:
+            for row_key, cells in rows.items():
+                batch.put(row_key, cells)
+
     def close(self) -> None:
         self._conn.close()
 

@@ -125,3 +125,21 @@ def test_launch_checks(spark):
     subs = {(r["launch_id"], r["topic"]): (r["known"], r["partitions"]) for r in resolve_subscriptions(launches, topics).collect()}
     assert subs[(1, "t1")] == (True, 3) and subs[(1, "t2")] == (False, None)
     assert (3, "t1") not in subs
+
+
+def test_writer_sends_chunks_to_batch_clients(scratch):
+    calls = []
+
+    class BatchClient(FileClient):
+        def put_rows(self, table, rows):
+            calls.append((table, {k: dict(v) for k, v in rows.items()}))
+
+    rows = [
+        {"row_key": f"{i} ms", "family": "word_counts", "qualifier": q, "value": b"\x00\x00\x00\x01"}
+        for i in range(3)
+        for q in ("a", "b")
+    ]
+    StoreWriter(lambda: BatchClient(scratch), chunk_cells=4)(iter(rows))
+    assert [len(c[1]) for c in calls] == [2, 1]
+    sent = {(rk, col) for _, chunk in calls for rk, cells in chunk.items() for col in cells}
+    assert len(sent) == 6
