@@ -104,7 +104,7 @@ def maintain_table(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.action == "compact":
         print("current data:", table.compact())
     elif args.action == "compact-files":
-        print("current data:", table.compact_files())
+        print("current data:", table.compact_files(args.files_per_version))
     else:
         if not args.tables_dir:
             raise SystemExit("backfill needs the folder of the records table")
@@ -130,6 +130,7 @@ def main(argv: list[str] | None = None) -> None:
     table.add_argument("path")
     table.add_argument("action", choices=["compact", "compact-files", "backfill"])
     table.add_argument("tables_dir", nargs="?", help="records folder, for backfill")
+    table.add_argument("--files-per-version", type=int, default=1)
     sub.add_parser("jobs", help="list the jobs 'run' knows")
     args = parser.parse_args(argv)
 

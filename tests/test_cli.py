@@ -46,9 +46,12 @@ def test_table_maintenance(spark, scratch):
     )
     table.upsert(rows)
     table.upsert(rows)
-    maintain_table(spark, argparse.Namespace(path=path, action="compact", tables_dir=None))
+    maintain_table(spark, argparse.Namespace(path=path, action="compact", tables_dir=None, files_per_version=1))
     assert table.stored().count() == 1
-    maintain_table(spark, argparse.Namespace(path=path, action="backfill", tables_dir=tables("sf0.001")))
+    maintain_table(
+        spark, argparse.Namespace(path=path, action="backfill", tables_dir=tables("sf0.001"), files_per_version=1)
+    )
+    maintain_table(spark, argparse.Namespace(path=path, action="compact-files", tables_dir=None, files_per_version=2))
     assert table.latest().where("row_key = '1 ms'").count() == 1
     assert table.latest().count() == counting.encode_cells(spark, tables("sf0.001")).count() + 1
 
