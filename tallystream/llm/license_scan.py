@@ -108,13 +108,17 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES, least: float = 0.8) -> D
 
     text = F.col("normal")
     passages = F.concat(F.split(text, "\n"), F.split(text, "\n ?\n"), F.array(text))
+    words = F.transform(
+        F.array_distinct(passages), lambda passage: F.split(F.trim(passage), "[ \n]+")
+    )
+    possible = F.filter(words, lambda own: F.size(own).between(fewest, most))
+    # An inner explode would make the optimizer compute the passages a second time, to filter.
     found = (
         docs.select("doc_id", _normal(F.col("text")).alias("normal"))
-        .select("doc_id", F.explode(F.array_distinct(passages)).alias("passage"))
-        .select("doc_id", "passage", F.split(F.trim("passage"), "[ \n]+").alias("words"))
-        .withColumn("size", F.size("words"))
-        .where(F.col("size").between(fewest, most))
-        .select("doc_id", "passage", "size", _word_pairs(F.col("words")).alias("pairs"))
+        .select("doc_id", F.explode_outer(possible).alias("passage"))
+        .where("passage is not null")
+        .withColumn("size", F.size("passage"))
+        .select("doc_id", "passage", "size", _word_pairs(F.col("passage")).alias("pairs"))
         .join(F.broadcast(known), "size")
         .withColumn(
             "dice",

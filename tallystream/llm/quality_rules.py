@@ -51,7 +51,9 @@ def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 10_000)
         docs.select("doc_id", "text")
         .join(marked, "doc_id", "left")
         .select("good", _hashes(_words(F.col("text"))).alias("hashes"))
-        .select("good", F.explode(_buckets(F.col("hashes"), buckets)).alias("bucket"))
+        # An inner explode would make the optimizer hash the words a second time, to filter.
+        .select("good", F.explode_outer(_buckets(F.col("hashes"), buckets)).alias("bucket"))
+        .where("bucket is not null")
         .groupBy("bucket")
         .agg(F.count("*").alias("n"), F.count("good").alias("good"))
         .collect()
@@ -153,6 +155,9 @@ def score_documents(
         (F.col("total") / F.greatest(2 * F.col("n_words"), F.lit(1))).alias("score"),
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    # The row number, always true here, keeps a later filter on the verdict above this step;
+    # pushed below it, the filter would compute every statistic once more.
+    here = F.monotonically_increasing_id() >= 0
     return own.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("score") >= threshold)
+        "kept", ~F.col("base_failed") & (F.col("score") >= threshold) & here
     )
