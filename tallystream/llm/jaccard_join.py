@@ -140,9 +140,8 @@ def jaccard_components(docs: DataFrame, percent: int = 75, words: int = 5) -> Da
     are returned with a null component and link nothing. Rows that share a ``doc_id``
     are one node of the graph. Other columns of ``docs`` are not read.
     """
-    spark = docs.sparkSession
-    found, _ = repeat_filter(docs, lambda text: shingle_set(text, words))
-    shared = spark.sparkContext.broadcast(found)
+    # A coarse sketch does: three quarters of a document's shingles must pass it.
+    shared, _ = repeat_filter(docs, lambda text: shingle_set(text, words), counters_per_word=1.5)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def full() -> pa.RecordBatch:

@@ -13,9 +13,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystream.llm.saved import saved
 from tallystream.llm.words import id_and_text, rows
 
 # Odd multipliers; each gives one row of the sketch.
@@ -69,19 +71,23 @@ def _sketch(items: np.ndarray, bits: int) -> Iterator[tuple[int, bytes]]:
 
 
 def repeat_filter(
-    docs: DataFrame, items_of: Callable[[bytes | None], np.ndarray], max_bits: int = 29
-) -> tuple[RepeatFilter, int]:
-    """Sketch ``items_of(text)`` over all documents; also returns the text bytes read.
-
-    The sketch has about four counters per word of the corpus, at most ``2**max_bits``
-    in each of its two rows, so what every task receives is at most ``2**max_bits / 4``
-    bytes (128 MB). A corpus of more than about ``2**max_bits`` words fills it: results
-    stay the same, and more items that occur once reach the exact grouping.
+    docs: DataFrame,
+    items_of: Callable[[bytes | None], np.ndarray],
+    counters_per_word: float = 4,
+    max_bits: int = 29,
+) -> tuple[Broadcast, int]:
+    """Sketch ``items_of(text)`` over all documents.
+
+    Returns the broadcast ``RepeatFilter`` and the bytes of text read. Each of the sketch's
+    two rows has up to ``counters_per_word`` counters for a word of the corpus, at most
+    ``2**max_bits``, so every task receives at most ``2**max_bits / 4`` bytes (128 MB). A
+    corpus of more than about ``2**max_bits`` words fills it: results stay the same, and
+    more items that occur once reach the exact grouping.
     """
     spark = docs.sparkSession
     source = id_and_text(docs)
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(max_bits, max(12, int(size * 0.6).bit_length()))
+    bits = min(max_bits, max(12, int(size * counters_per_word * 0.15).bit_length()))
     span = min(bits, _RANGE_BITS)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,6 +140,7 @@ def repeat_filter(
         .mapInArrow(merge, schema)
     )
     table = np.zeros((len(_ROWS) << (bits - span), (1 << span) // 8), dtype=np.uint8)
-    for row in merged.collect():
+    # One part after the other, so the driver holds little besides the table.
+    for row in saved(merged, "sketch").toLocalIterator():
         table[row.part] = np.frombuffer(row.data, dtype=np.uint8)
-    return RepeatFilter(bits, table.reshape(len(_ROWS), -1)), size
+    return spark.sparkContext.broadcast(RepeatFilter(bits, table.reshape(len(_ROWS), -1))), size

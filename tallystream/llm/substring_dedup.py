@@ -58,11 +58,9 @@ def remove_repeated_passages(
     document's place and keep what that document keeps; a null ``doc_id`` orders last.
     Other columns of ``docs`` are not read.
     """
-    spark = docs.sparkSession
-    found, size = repeat_filter(
+    shared, size = repeat_filter(
         docs, lambda text: window_hashes(word_hashes(text or b""), window)
     )
-    shared = spark.sparkContext.broadcast(found)
     blocks = max(1, size // _BLOCK_BYTES)
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

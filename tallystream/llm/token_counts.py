@@ -44,7 +44,9 @@ def count_pieces(words: Iterable[str], pieces: dict[str, float]) -> Iterator[int
 
     A character without a piece counts as its UTF-8 bytes, each less likely than any piece.
     """
-    longest = max(map(len, pieces), default=1)
+    # Endings of pieces, with None for those that are no piece themselves: a stretch of a
+    # word that is no ending can't become one by starting earlier.
+    endings = {piece[i:]: None for piece in pieces for i in range(1, len(piece))} | pieces
     byte_score = 2 * min(pieces.values(), default=-1.0)
     score, count, before = [0.0], [0], ""
     for word in words:
@@ -55,8 +57,10 @@ def count_pieces(words: Iterable[str], pieces: dict[str, float]) -> Iterator[int
         for end in range(shared + 1, len(word) + 1):
             n = len(word[end - 1].encode("utf-8", "replace"))
             best, pieces_so_far = score[end - 1] + n * byte_score, count[end - 1] + n
-            for start in range(max(0, end - longest), end):
-                own = pieces.get(word[start:end])
+            for start in range(end - 1, -1, -1):
+                own = endings.get(word[start:end], 0)
+                if own == 0:
+                    break
                 if own is not None and score[start] + own > best:
                     best, pieces_so_far = score[start] + own, count[start] + 1
             score.append(best)
