@@ -112,11 +112,14 @@ class _Links:
 
 
 def links_within(docs: pa.Table, percent: int) -> pa.Table:
-    """Links ``u, v`` that connect the similar documents among ``doc_id, n, shingles``."""
+    """Links ``u, v`` that connect the similar documents among ``doc_id, n, shingles``.
+
+    ``shingles`` are those that other documents may have too, ``n`` counts all.
+    """
     docs = docs.sort_by("doc_id")
     ids, sizes = docs["doc_id"].to_pylist(), docs["n"].to_pylist()
-    lists = docs["shingles"].combine_chunks()
-    shingles, bounds = lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths()))
+    lists = [np.frombuffer(data, np.uint64) for data in docs["shingles"].to_pylist()]
+    shingles, bounds = np.concatenate(lists), np.append(0, np.cumsum([len(x) for x in lists]))
     _, number, times = np.unique(shingles, return_inverse=True, return_counts=True)
     twice = times[number] > 1
     index = _Links(percent)
@@ -145,7 +148,7 @@ def jaccard_components(docs: DataFrame, percent: int = 75, words: int = 5) -> Da
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def full() -> pa.RecordBatch:
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)]
             return pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "f1", "f2", "shingles"])
 
@@ -158,7 +161,7 @@ def jaccard_components(docs: DataFrame, percent: int = 75, words: int = 5) -> Da
                 int(np.sum(mix(own ^ np.uint64(salt)), dtype=np.uint64).view(np.int64))
                 for salt in (1, 2)
             )
-            out.append((doc_id, len(own), f1, f2, twice.view(np.int64) if likely else None))
+            out.append((doc_id, len(own), f1, f2, twice.tobytes() if likely else None))
             held += len(twice) if likely else 1
             if held > 500_000:
                 yield full()
@@ -166,7 +169,7 @@ def jaccard_components(docs: DataFrame, percent: int = 75, words: int = 5) -> Da
         if out:
             yield full()
 
-    schema = "doc_id long, n long, f1 long, f2 long, shingles array<long>"
+    schema = "doc_id long, n long, f1 long, f2 long, shingles binary"
     every = saved(id_and_text(docs).mapInArrow(sets, schema), "shingles")
     likely = every.where("shingles is not null")
     classes = likely.groupBy("n", "f1", "f2").agg(F.min("doc_id").alias("head"))
@@ -176,11 +179,35 @@ def jaccard_components(docs: DataFrame, percent: int = 75, words: int = 5) -> Da
         "heads",
     )
 
-    # The first shingles in hash order, one more than a linked document can lack.
-    prefix = F.size("shingles") - F.ceil(F.lit(percent) * F.col("n") / 100) + 1
-    first = heads.select(
-        "doc_id", F.explode(F.slice("shingles", F.lit(1), prefix.cast("int"))).alias("shingle")
+    # Once more among the representatives: shingles that only exact copies shared are out.
+    again, _ = repeat_filter(
+        heads.select("doc_id", F.col("shingles").alias("text")),
+        lambda data: np.frombuffer(data, np.uint64),
+        counters_per_word=4,
+    )
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for doc_id, n, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                own = np.frombuffer(data, np.uint64)
+                own = own[again.value(own)]
+                # The first in hash order, one more than a linked document can lack.
+                spare = len(own) - -(-percent * n // 100) + 1
+                if spare > 0:
+                    out.append((doc_id, n, own.tobytes(), own[:spare].view(np.int64)))
+            columns = zip(*out, strict=True) if out else ([], [], [], [])
+            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                ["doc_id", "n", "shingles", "first"],
+            )
+
+    heads = saved(
+        heads.mapInArrow(narrow, "doc_id long, n long, shingles binary, first array<long>"),
+        "likely-heads",
     )
+    first = heads.select("doc_id", F.explode("first").alias("shingle"))
     leaders = first.groupBy("shingle").agg(F.min("doc_id").alias("v"), F.max("doc_id").alias("w"))
     near = first.join(leaders.where("v < w"), "shingle").select(F.col("doc_id").alias("u"), "v")
     family = connected_components(near.distinct())
@@ -207,7 +234,7 @@ def jaccard_components(docs: DataFrame, percent: int = 75, words: int = 5) -> Da
         )
     )
 
-    links = dealt.join(heads, "doc_id").groupBy("group").applyInArrow(
+    links = dealt.join(heads.drop("first"), "doc_id").groupBy("group").applyInArrow(
         lambda group: links_within(group, percent), "u long, v long"
     )
     linked = connected_components(links).withColumnRenamed("node", "head")
