@@ -14,12 +14,16 @@ def encode_count(cnt: Column | str) -> Column:
     A count outside the signed 32-bit range fails the job (whatever the session's ANSI
     setting) instead of silently wrapping or truncating; the mask keeps exactly 32 bits.
     """
+    return F.unhex(F.lpad(F.hex(int32(cnt).bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
+
+
+def int32(cnt: Column | str) -> Column:
+    """The count as it is; one that does not fit 32 bits fails the job."""
     c = as_col(cnt).cast("bigint")
     fits = c.between(F.lit(-(2**31)), F.lit(2**31 - 1))
-    checked = F.when(fits | c.isNull(), c).otherwise(
+    return F.when(fits | c.isNull(), c).otherwise(
         F.raise_error(F.concat(F.lit("COUNT_OVERFLOW: count does not fit 32 bits: "), c.cast("string")))
     )
-    return F.unhex(F.lpad(F.hex(checked.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
 
 
 def decode_count(value: Column | str) -> Column:

@@ -109,14 +109,15 @@ def count_per_period(
 def period_summary(records: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
     """Per period holding a record: distinct records, word occurrences, first and last time.
 
-    Words are counted per record first (``size`` of the token array), so no explode and
-    no second shuffle is needed.
+    Words are counted per record before copies are folded, so the shuffle carries a
+    number instead of the text.
     """
-    per_record = with_period(distinct_records(records, "value", "timestamp"), period_ms)
     tokens = words(utf8_text("value"))
-    return per_record.groupBy("batch_time_ms").agg(
+    n_words = F.when(tokens.isNull(), 0).otherwise(F.size(tokens))
+    counted = distinct_records(records.withColumn("words", n_words), "words", "timestamp")
+    return with_period(counted, period_ms).groupBy("batch_time_ms").agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum(F.when(tokens.isNull(), 0).otherwise(F.size(tokens))).cast("bigint").alias("words"),
+        F.sum("words").cast("bigint").alias("words"),
         F.min("ts_ms").alias("min_ts_ms"),
         F.max("ts_ms").alias("max_ts_ms"),
     )

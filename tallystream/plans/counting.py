@@ -59,8 +59,11 @@ SELECT batch_time_ms, line FROM lines
 
 def batch_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 2-second record-time period: distinct records and first and last time."""
-    return records.period_summary(messages(spark, tables_dir)).select(
-        "batch_time_ms", "records", "min_ts_ms", "max_ts_ms"
+    distinct = records.distinct_records(messages(spark, tables_dir), "timestamp")
+    return records.with_period(distinct).groupBy("batch_time_ms").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("ts_ms").alias("min_ts_ms"),
+        F.max("ts_ms").alias("max_ts_ms"),
     )
 
 
@@ -74,7 +77,7 @@ FROM lines GROUP BY batch_time_ms
 
 def batch_row_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each period of the records with its row key, ``<epoch ms> ms``."""
-    periods = records.lines(messages(spark, tables_dir)).select("batch_time_ms").distinct()
+    periods = records.with_period(messages(spark, tables_dir)).select("batch_time_ms").distinct()
     return periods.select("batch_time_ms", row_key("batch_time_ms").alias("row_key"))
 
 
@@ -185,19 +188,22 @@ FROM counts GROUP BY batch_time_ms
 
 
 def preview_counts(
-    spark: SparkSession, tables_dir: str, n: int = 10, print_rows: int = 20
+    spark: SparkSession, tables_dir: str, n: int = 10, show: bool = True
 ) -> DataFrame:
     """Per period, the first ``n`` words in word order with their counts: the sample
-    the job prints for each batch. The first ``print_rows`` rows are also printed to the
-    console (a bounded sample; the whole preview is the returned DataFrame).
+    the job prints for each batch. With ``show`` every period's sample is also printed to
+    the console, fetched one partition after the other.
 
     The preview holds at most ``n`` rows per period, so it is checkpointed once and both
     the printout and the result read that copy instead of recomputing the counts.
     """
     result = layout.preview(records.count_per_period(messages(spark, tables_dir)), n)
-    if print_rows > 0:
+    if show:
         result = result.checkpoint()
-        result.orderBy("batch_time_ms", "rank").show(print_rows, truncate=False)
+        for r in result.orderBy("batch_time_ms", "rank").toLocalIterator():
+            if r["rank"] == 1:
+                print(f"Batch: {r['batch_time_ms']} ms")
+            print(f"({r['word']!r}, {r['cnt']})")
     return result
 
 

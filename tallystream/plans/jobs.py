@@ -52,7 +52,7 @@ FROM counts
 
 
 def watermarked_stream_counts(
-    spark: SparkSession, tables_dir: str, topics: str = LIVE_TOPICS, delay: str = "2 seconds"
+    spark: SparkSession, tables_dir: str, topics: str | None = None, delay: str = "2 seconds"
 ) -> DataFrame:
     """Event-time counts per period with a watermark ``delay`` behind the latest record
     time: ``(batch_time_ms, word, cnt)`` of the periods closed when the stream is
@@ -68,7 +68,7 @@ def watermarked_stream_counts(
 
 
 def live_processing_time_counts(
-    spark: SparkSession, tables_dir: str, topics: str = LIVE_TOPICS
+    spark: SparkSession, tables_dir: str, topics: str | None = None
 ) -> DataFrame:
     """Counts keyed by the time each micro-batch ran, ignoring record times, stored as
     cells; returned as ``(batch_time_ms, word, cnt)``."""

@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -90,32 +90,9 @@ def print_preview(counts: DataFrame, batch_label: str, rows: int) -> None:
         print(f"({r['batch_time_ms']} ms, {r['word']!r}, {r['cnt']})")
 
 
-VERSION_BASE_FILE = "_cell_table_version_base"
-
-
-def version_base(table: CellTable, checkpoint_path: str) -> int:
-    """The first table version of the stream checkpointed at ``checkpoint_path``.
-
-    Fixed when the stream first starts (one above the table's highest version) and
-    read back on every restart from a small file next to the checkpoint.
-    """
-    spark = table.spark
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint_path.rstrip('/')}/{VERSION_BASE_FILE}")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path):
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path)))
-        try:
-            return int(reader.readLine().strip())
-        finally:
-            reader.close()
-    base = table.next_batch_id()
-    out = fs.create(path, False)
-    try:
-        out.write(bytearray(str(base).encode("ascii")))
-    finally:
-        out.close()
-    return base
+def stream_id(spark: SparkSession, checkpoint_path: str) -> str:
+    """The id that Spark gave the stream when it first started from this checkpoint."""
+    return spark.read.json(f"{checkpoint_path.rstrip('/')}/metadata").first()["id"]
 
 
 def _store_counts(table: CellTable, settings: StreamSettings, counts: DataFrame, epoch_id: int):
@@ -125,8 +102,10 @@ def _store_counts(table: CellTable, settings: StreamSettings, counts: DataFrame,
         counts = counts.persist()
     try:
         print_preview(counts, str(epoch_id), settings.preview_rows)
-        base = version_base(table, settings.checkpoint_path)
-        table.upsert(encode_cells(counts, table.family), batch_id=base + epoch_id)
+        write = f"{stream_id(table.spark, settings.checkpoint_path)}-{epoch_id}"
+        if table.upsert(encode_cells(counts, table.family), write=write) is None:
+            # Stored before a restart; the stream's state still needs the batch computed.
+            counts.write.format("noop").mode("overwrite").save()
         if settings.on_batch is not None:
             settings.on_batch(counts, epoch_id)
     finally:

@@ -1,14 +1,18 @@
 """Streaming jobs over record files: one file per micro-batch, drained with availableNow."""
 
+import datetime
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tallystream.operators.layout import encode_cells
 from tallystream.operators.records import count_per_period
 from tallystream.sinks import CellTable
 from tallystream.sources import read_record_stream
+from tallystream.sources.records import RECORDS_SCHEMA
 from tallystream.streaming import (
     StreamSettings,
     start_live_processing_time_job,
@@ -223,3 +227,38 @@ def test_stream_joins_a_table_that_already_has_versions(spark, scratch):
     start_wordcount_stream(read_record_stream(spark, src, max_files_per_trigger=1), s).awaitTermination()
     assert table_rows(spark, s.table_path) == {"1560335060000 ms": {"a": 2, "b": 1, "q": 2}}
     assert min(v for v in table.versions() if v != 7) == 8
+
+
+def test_stream_keeps_its_batches_beside_other_writers(spark, scratch):
+    # Words made up for the test.
+    for preview in (0, 5):
+        base = f"{scratch}/shared-{preview}"
+        table = CellTable(spark, f"{base}/cells")
+        settings = StreamSettings(f"{base}/cells", f"{base}/checkpoint", preview_rows=preview)
+
+        def run(offset, word, base=base, settings=settings):
+            time = datetime.datetime(2026, 3, 2, 8, 0, offset)
+            row = (None, word.encode(), "t", 0, offset, time, 0)
+            spark.createDataFrame([row], RECORDS_SCHEMA).write.mode("append").parquet(f"{base}/in")
+            stream = read_record_stream(spark, f"{base}/in")
+            start_wordcount_stream(stream, settings).awaitTermination()
+
+        run(1, "first")
+        other = spark.createDataFrame(
+            [("1 ms", "word_counts", "backfilled", bytearray(b"\0\0\0\1"))],
+            "row_key string, family string, qualifier string, value binary",
+        )
+        table.replace_periods(other)
+        table.compact()
+        run(10, "second")
+        found = {r.qualifier for r in table.latest().collect()}
+        assert found == {"first", "backfilled", "second"}
+
+
+def test_failed_backfill_leaves_rows_as_they_were(spark, scratch):
+    table = CellTable(spark, f"{scratch}/backfill")
+    counts = spark.createDataFrame([(1000, "a", 1)], "batch_time_ms long, word string, cnt long")
+    table.upsert(encode_cells(counts))
+    with pytest.raises(Exception, match="COUNT_OVERFLOW"):
+        table.replace_periods(encode_cells(counts.withColumn("cnt", F.lit(2**31))))
+    assert [r.qualifier for r in table.latest().collect()] == ["a"]
