@@ -3,8 +3,8 @@
 1. A count-min sketch of all shingles drops, without loss, every document of which too
    few shingles can occur anywhere else.
 2. Documents with equal shingle sets are one class, represented by its smallest id.
-3. Representatives that share one of their first shingles in hash order (a prefix long
-   enough that any two linked documents must share one) are put into the same family.
+3. Representatives that share one of their first shingles, rare ones before common ones (a
+   prefix long enough that any two linked documents must share one), are one family.
 4. Families are searched in tasks of bounded size, each with an inverted index: the
    documents that occur in at least T of a document's lists are found by merging its
    short lists and probing the long ones.
@@ -31,6 +31,9 @@ from tallystream.llm.words import id_and_text, mix, rows, shingle_set
 
 # Documents that one task compares with each other.
 _GROUP = 2000
+# Shingles of so many documents come last in the order from which families are formed, so
+# that a passage found in many documents doesn't make one family of them.
+_COMMON = 16
 # How much more a probe of a long list costs than a merge step of a short one.
 _PROBE_COST = 0.01
 
@@ -59,6 +62,10 @@ def occurring_at_least(lists: list[list[int]], least: int) -> Iterator[tuple[int
             yield number, found
 
 
+def _as_hashes(data: bytes | None) -> np.ndarray:
+    return np.frombuffer(data or b"", np.uint64)
+
+
 class _Links:
     """Documents added one by one, each linked with similar earlier ones.
 
@@ -118,7 +125,7 @@ def links_within(docs: pa.Table, percent: int) -> pa.Table:
     """
     docs = docs.sort_by("doc_id")
     ids, sizes = docs["doc_id"].to_pylist(), docs["n"].to_pylist()
-    lists = [np.frombuffer(data, np.uint64) for data in docs["shingles"].to_pylist()]
+    lists = [_as_hashes(data) for data in docs["shingles"].to_pylist()]
     shingles, bounds = np.concatenate(lists), np.append(0, np.cumsum([len(x) for x in lists]))
     _, number, times = np.unique(shingles, return_inverse=True, return_counts=True)
     twice = times[number] > 1
@@ -180,28 +187,29 @@ def jaccard_components(docs: DataFrame, percent: int = 75, words: int = 5) -> Da
     )
 
     # Once more among the representatives: shingles that only exact copies shared are out.
-    again, _ = repeat_filter(
-        heads.select("doc_id", F.col("shingles").alias("text")),
-        lambda data: np.frombuffer(data, np.uint64),
-        counters_per_word=4,
-    )
+    sources = heads.select("doc_id", F.col("shingles").alias("text"))
+    again, _ = repeat_filter(sources, _as_hashes)
+    common, _ = repeat_filter(sources, _as_hashes, least=_COMMON)
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for doc_id, n, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                own = np.frombuffer(data, np.uint64)
-                own = own[again.value(own)]
-                # The first in hash order, one more than a linked document can lack.
-                spare = len(own) - -(-percent * n // 100) + 1
-                if spare > 0:
-                    out.append((doc_id, n, own.tobytes(), own[:spare].view(np.int64)))
-            columns = zip(*out, strict=True) if out else ([], [], [], [])
-            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                ["doc_id", "n", "shingles", "first"],
-            )
+            for i in range(0, batch.num_rows, 500):
+                out = []
+                columns = (c.to_pylist() for c in batch.slice(i, 500).columns)
+                for doc_id, n, data in zip(*columns, strict=True):
+                    own = _as_hashes(data)
+                    own = own[again.value(own)]
+                    # The first in the common order, one more than a linked document can lack.
+                    spare = len(own) - -(-percent * n // 100) + 1
+                    if spare > 0:
+                        order = np.argsort(common.value(own), kind="stable")[:spare]
+                        out.append((doc_id, n, own.tobytes(), own[order].view(np.int64)))
+                columns = zip(*out, strict=True) if out else ([], [], [], [])
+                kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                    ["doc_id", "n", "shingles", "first"],
+                )
 
     heads = saved(
         heads.mapInArrow(narrow, "doc_id long, n long, shingles binary, first array<long>"),

@@ -23,18 +23,19 @@ from tallystream.llm.words import id_and_text, rows
 # Odd multipliers; each gives one row of the sketch.
 _ROWS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 _RANGE_BITS = 22
-_ITEMS_PER_FLUSH = 1 << 22
+# Counters per item in one sketch; deltas of about this size fit a byte.
+_SPREAD = 128
 
 
 class RepeatFilter:
-    """The merged sketch: one bit per counter, set where the count is two or more."""
+    """The merged sketch: one bit per counter, set where the count is high enough."""
 
     def __init__(self, bits: int, table: np.ndarray):
         self.bits = bits
         self.table = table
 
     def __call__(self, items: np.ndarray) -> np.ndarray:
-        """True for each item that may occur twice or more."""
+        """True for each item that may occur often enough."""
         found = np.ones(len(items), dtype=bool)
         for row, multiplier in enumerate(_ROWS):
             at = (items * np.uint64(multiplier)) >> np.uint64(64 - self.bits)
@@ -57,13 +58,13 @@ def decode_counters(data: bytes) -> np.ndarray:
     return np.cumsum(steps, dtype=np.int64)[steps != 255]
 
 
-def _sketch(items: np.ndarray, bits: int) -> Iterator[tuple[int, bytes]]:
-    """(range of counters, encoded counters); a counter hit more than once stands twice."""
+def _sketch(items: np.ndarray, bits: int, least: int) -> Iterator[tuple[int, bytes]]:
+    """(range of counters, encoded counters); a counter stands once per hit, up to ``least``."""
     span = min(bits, _RANGE_BITS)
     for row, multiplier in enumerate(_ROWS):
         at = np.sort((items * np.uint64(multiplier)) >> np.uint64(64 - bits)).astype(np.int64)
-        if len(at) > 2:
-            at = at[np.concatenate([[True, True], at[2:] != at[:-2]])]
+        if len(at) > least:
+            at = at[np.concatenate([np.ones(least, dtype=bool), at[least:] != at[:-least]])]
         bounds = np.searchsorted(at, np.arange(0, (1 << bits) + 1, 1 << span))
         for part in np.flatnonzero(np.diff(bounds)):
             own = at[bounds[part] : bounds[part + 1]] - (int(part) << span)
@@ -74,11 +75,13 @@ def repeat_filter(
     docs: DataFrame,
     items_of: Callable[[bytes | None], np.ndarray],
     counters_per_word: float = 4,
+    least: int = 2,
     max_bits: int = 29,
 ) -> tuple[Broadcast, int]:
     """Sketch ``items_of(text)`` over all documents.
 
-    Returns the broadcast ``RepeatFilter`` and the bytes of text read. Each of the sketch's
+    Returns the broadcast ``RepeatFilter`` for items that occur ``least`` (at most 255)
+    times or more, and the bytes of text read. Each of the sketch's
     two rows has up to ``counters_per_word`` counters for a word of the corpus, at most
     ``2**max_bits``, so every task receives at most ``2**max_bits / 4`` bytes (128 MB). A
     corpus of more than about ``2**max_bits`` words fills it: results stay the same, and
@@ -92,7 +95,7 @@ def repeat_filter(
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
-            parts, data = zip(*_sketch(np.concatenate(held), bits), strict=True)
+            parts, data = zip(*_sketch(np.concatenate(held), bits, least), strict=True)
             return pa.RecordBatch.from_arrays(
                 [pa.array(parts, pa.int32()), pa.array(data, pa.binary())], ["part", "data"]
             )
@@ -103,7 +106,7 @@ def repeat_filter(
             if len(items):
                 held.append(items)
                 n += len(items)
-            if n >= _ITEMS_PER_FLUSH:
+            if n >= max(1 << 16, (1 << bits) // _SPREAD):
                 yield flush()
                 held, n = [], 0
         if held:
@@ -111,7 +114,7 @@ def repeat_filter(
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def full() -> pa.RecordBatch:
-            packed = np.packbits(counts > 1, bitorder="little").tobytes()
+            packed = np.packbits(counts >= least, bitorder="little").tobytes()
             return pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([packed], pa.binary())], ["part", "data"]
             )
@@ -125,10 +128,10 @@ def repeat_filter(
                     part = key.as_py()
                     counts[:] = 0
                 at = decode_counters(data.as_py())
-                again = np.diff(at, prepend=-1) == 0
-                once = at[~again]
-                counts[once] = np.minimum(counts[once] + 1, 2)
-                counts[at[again]] = 2
+                starts = np.flatnonzero(np.diff(at, prepend=-1))
+                hits = np.diff(starts, append=len(at))
+                own = at[starts]
+                counts[own] = np.minimum(counts[own] + hits, least)
         if part is not None:
             yield full()
 
