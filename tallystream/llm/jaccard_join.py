@@ -13,7 +13,6 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
 from heapq import merge
 from itertools import groupby
@@ -67,54 +66,69 @@ def _as_hashes(data: bytes | None) -> np.ndarray:
 
 
 class _Links:
-    """Documents added one by one, each linked with similar earlier ones.
+    """Documents compared one by one, each linked with similar earlier ones.
 
     A document is compared with earlier ones only until it is known to be connected with
-    them, so the links returned form a forest and not all pairs of a group.
+    them, so the links returned form a forest and not all pairs of a group. Shingles and
+    inverted lists are flat arrays; Python numbers exist for one document at a time.
     """
 
-    def __init__(self, percent: int):
+    def __init__(self, shingles: list[np.ndarray], sizes: list[int], percent: int):
+        n = len(shingles)
         self.percent = percent
-        self.lists: dict[int, list[int]] = defaultdict(list)
-        self.parent: list[int] = []
-        self.sizes: list[int] = []
-        self.shingles: list[frozenset[int]] = []
-
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = self.parent[self.parent[i]]
-            i = self.parent[i]
-        return i
-
-    def similar(self, common: int, a: int, b: int) -> bool:
-        return 100 * common >= self.percent * (self.sizes[a] + self.sizes[b] - common)
-
-    def add(self, shingles: list[int], size: int) -> list[int]:
-        """The earlier documents that the new one is linked with, one per component."""
-        new = len(self.parent)
-        self.parent.append(new)
-        self.sizes.append(size)
-        self.shingles.append(frozenset(shingles))
-        lists = [x for s in shingles if (x := self.lists.get(s))]
-        least = -(-self.percent * size // 100)
+        self.sizes = sizes
+        _, number, times = np.unique(
+            np.concatenate(shingles), return_inverse=True, return_counts=True
+        )
+        owner = np.repeat(np.arange(n, dtype=np.int32), [len(x) for x in shingles])
+        twice = times[number] > 1
+        self.number, owner = number[twice].astype(np.int32), owner[twice]
+        self.bounds = np.searchsorted(owner, np.arange(n + 1))
+        self.documents = owner[np.argsort(self.number, kind="stable")]
+        counts = np.bincount(self.number, minlength=len(times))
+        self.starts = np.append(0, np.cumsum(counts))[:-1]
+        # How much of each inverted list belongs to documents compared so far.
+        self.filled = np.zeros(len(times), dtype=np.int64)
+        self.component = np.arange(n)
+        self.marked = np.zeros(len(times), dtype=bool)
+
+    def of(self, i: int) -> np.ndarray:
+        return self.number[self.bounds[i] : self.bounds[i + 1]]
+
+    def joins(self, common: int, i: int, new: int) -> bool:
+        """Whether documents not connected so far are similar; connects them if so."""
+        if self.component[i] == self.component[new]:
+            return False
+        if 100 * common < self.percent * (self.sizes[i] + self.sizes[new] - common):
+            return False
+        self.component[self.component == self.component[i]] = self.component[new]
+        return True
+
+    def add(self, new: int) -> list[int]:
+        """The earlier documents that the next one is linked with, one per component."""
+        own = self.of(new)
+        known = own[self.filled[own] > 0]
+        least = -(-self.percent * self.sizes[new] // 100)
         linked = []
-        if len(lists) >= least:
+        if len(known) >= least:
+            starts = self.starts[known]
+            lists = [
+                self.documents[a:b] for a, b in zip(starts, starts + self.filled[known], strict=True)
+            ]
             # The first document of a list is the likeliest to be linked with many.
-            for i in {x[0] for x in lists}:
-                if self.root(i) != self.root(new) and self.similar(
-                    len(self.shingles[i] & self.shingles[new]), i, new
-                ):
-                    self.parent[self.root(i)] = new
+            self.marked[own] = True
+            for i in np.unique(self.documents[starts]).tolist():
+                if self.joins(int(np.count_nonzero(self.marked[self.of(i)])), i, new):
                     linked.append(i)
+            self.marked[own] = False
             if linked:
-                roots = {i: self.root(i) for i in set().union(*lists)}
-                lists = [y for x in lists if (y := [i for i in x if roots[i] != new])]
+                apart = self.component != self.component[new]
+                lists = [x[apart[x]] for x in lists] if apart[np.concatenate(lists)].any() else []
+            lists = [x.tolist() for x in lists if len(x)]
             for i, common in occurring_at_least(lists, least):
-                if self.root(i) != new and self.similar(common, i, new):
-                    self.parent[self.root(i)] = new
+                if self.joins(common, i, new):
                     linked.append(i)
-        for s in shingles:
-            self.lists[s].append(new)
+        self.filled[own] += 1
         return linked
 
 
@@ -124,18 +138,12 @@ def links_within(docs: pa.Table, percent: int) -> pa.Table:
     ``shingles`` are those that other documents may have too, ``n`` counts all.
     """
     docs = docs.sort_by("doc_id")
-    ids, sizes = docs["doc_id"].to_pylist(), docs["n"].to_pylist()
-    lists = [_as_hashes(data) for data in docs["shingles"].to_pylist()]
-    shingles, bounds = np.concatenate(lists), np.append(0, np.cumsum([len(x) for x in lists]))
-    _, number, times = np.unique(shingles, return_inverse=True, return_counts=True)
-    twice = times[number] > 1
-    index = _Links(percent)
-    u, v = [], []
-    for i, (doc_id, size) in enumerate(zip(ids, sizes, strict=True)):
-        own = slice(bounds[i], bounds[i + 1])
-        for j in index.add(number[own][twice[own]].tolist(), size):
-            u.append(doc_id)
-            v.append(ids[j])
+    ids = docs["doc_id"].to_pylist()
+    shingles = [_as_hashes(data) for data in docs["shingles"].to_pylist()]
+    index = _Links(shingles, docs["n"].to_pylist(), percent)
+    del docs, shingles
+    pairs = [(ids[i], ids[j]) for i in range(len(ids)) for j in index.add(i)]
+    u, v = zip(*pairs, strict=True) if pairs else ([], [])
     return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
 
 
