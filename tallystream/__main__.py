@@ -130,7 +130,7 @@ def main(argv: list[str] | None = None) -> None:
     table.add_argument("path")
     table.add_argument("action", choices=["compact", "compact-files", "backfill"])
     table.add_argument("tables_dir", nargs="?", help="records folder, for backfill")
-    table.add_argument("--files-per-version", type=int, default=1)
+    table.add_argument("--files-per-version", type=int)
     sub.add_parser("jobs", help="list the jobs 'run' knows")
     args = parser.parse_args(argv)
 
