@@ -3,6 +3,7 @@
     python -m tallystream run <job> <tables_dir> <output_dir> [name=value ...]
     python -m tallystream stream <brokers> <topics> <protocol> <group_id> [site_file]
         --table <cell table path> --checkpoint <checkpoint path> [--interval "2 seconds"]
+        [--period-by record-time | processing-time]
         [--allowed-lateness "15 minutes"] [--max-offsets-per-trigger N]
     python -m tallystream table <cell table path> compact | compact-files | backfill <tables_dir>
     python -m tallystream jobs
@@ -11,7 +12,9 @@
 ``name=value`` and converted to the type of the job's default (int, float or text).
 ``stream`` takes the job's launch arguments: four are required and a fifth, the store
 client's site file, is optional (accepted and ignored here: the store client reads its
-own configuration). Topics are split on commas, repeats collapse.
+own configuration). Topics are split on commas, repeats collapse. With ``--period-by
+processing-time`` each micro-batch is counted on its own, under the time it ran, and the
+job keeps no state.
 """
 
 from __future__ import annotations
@@ -70,7 +73,11 @@ def run_job(spark: SparkSession, job: str, tables_dir: str, output_dir: str, pai
 
 def start_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     from tallystream.sources import read_broker_stream
-    from tallystream.streaming import StreamSettings, start_wordcount_stream
+    from tallystream.streaming import (
+        StreamSettings,
+        start_live_processing_time_job,
+        start_wordcount_stream,
+    )
 
     launch = args.launch
     if len(launch) < 4:
@@ -93,7 +100,9 @@ def start_stream(spark: SparkSession, args: argparse.Namespace) -> None:
         trigger=args.interval,
         allowed_lateness=args.allowed_lateness,
     )
-    start_wordcount_stream(records, settings).awaitTermination()
+    by_record_time = args.period_by == "record-time"
+    start = start_wordcount_stream if by_record_time else start_live_processing_time_job
+    start(records, settings).awaitTermination()
 
 
 def maintain_table(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,6 +133,9 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--table", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--interval", default="2 seconds")
+    stream.add_argument(
+        "--period-by", choices=["record-time", "processing-time"], default="record-time"
+    )
     stream.add_argument("--allowed-lateness", default=None)
     stream.add_argument("--max-offsets-per-trigger", type=int, default=None)
     table = sub.add_parser("table", help="maintain a cell table")

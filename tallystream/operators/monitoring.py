@@ -46,14 +46,6 @@ def with_reasons(records: DataFrame) -> DataFrame:
     return recs.withColumn("reasons", reasons)
 
 
-def quarantine(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(good, bad)``: records ready for counting, and bad records with their reasons."""
-    checked = with_reasons(records)
-    good = checked.where(F.size("reasons") == 0).select(*RECORD_COLUMNS)
-    bad = checked.where(F.size("reasons") > 0).select(*RECORD_KEY, "reasons")
-    return good, bad
-
-
 def offset_gaps(records: DataFrame) -> DataFrame:
     """Runs of absent offsets strictly between a partition's first and last record.
 

@@ -4,11 +4,11 @@ late records and per-partition statistics."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallystream.operators import monitoring
+from tallystream.operators import monitoring, records
 from tallystream.plans.common import messages, work_dir
-
 from tallystream.sources.records import RECORDS_SCHEMA
 
 
@@ -29,15 +29,25 @@ FROM messages GROUP BY topic, "partition", "offset"
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split records into good ones (written for counting) and bad ones (written to a
-    quarantine table with their reasons); return the quarantine read back."""
-    out = work_dir(spark, "quarantine")
-    checked = monitoring.with_reasons(messages(spark, tables_dir)).checkpoint()
-    good = checked.where("size(reasons) = 0").drop("reasons")
-    bad = checked.where("size(reasons) > 0").select("topic", "partition", "offset", "reasons")
-    good.write.parquet(f"{out}/good")
-    bad.write.parquet(f"{out}/bad")
-    return spark.read.parquet(f"{out}/bad")
+    """Set bad records aside with their reasons, and count the words of the good ones.
+
+    Returns the quarantine read back; ``count_good_records`` gives both results.
+    """
+    return count_good_records(messages(spark, tables_dir), work_dir(spark, "quarantine"))[0]
+
+
+def count_good_records(source: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """``(quarantine, counts)``: bad records with their reasons, and the word counts per
+    period of all others. Both are stored under the new folder ``out``."""
+    checked = monitoring.with_reasons(source).withColumn("bad", F.size("reasons") > 0)
+    checked.write.partitionBy("bad").parquet(f"{out}/records")
+    stored = source.sparkSession.read.schema(checked.schema).parquet(f"{out}/records")
+    counts = records.count_per_period(stored.where("not bad"), already_distinct=True)
+    counts.write.parquet(f"{out}/counts")
+    return (
+        stored.where("bad").select("topic", "partition", "offset", "reasons"),
+        source.sparkSession.read.schema(counts.schema).parquet(f"{out}/counts"),
+    )
 
 
 QUARANTINE_BAD_RECORDS_SQL = """

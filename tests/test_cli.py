@@ -56,6 +56,29 @@ def test_table_maintenance(spark, scratch):
     assert table.latest().count() == counting.encode_cells(spark, tables("sf0.001")).count() + 1
 
 
+@pytest.mark.parametrize(
+    ("options", "started"),
+    [([], "start_wordcount_stream"),
+     (["--period-by", "processing-time"], "start_live_processing_time_job")],
+)
+def test_stream_starts_the_chosen_job(spark, scratch, monkeypatch, options, started):
+    from tallystream import sources, streaming
+
+    calls = []
+
+    class Query:
+        def awaitTermination(self):
+            calls.append("awaited")
+
+    monkeypatch.setattr(sources, "read_broker_stream", lambda spark, **options: options["topics"])
+    for name in ("start_wordcount_stream", "start_live_processing_time_job"):
+        monkeypatch.setattr(
+            streaming, name, lambda records, settings, name=name: calls.append(name) or Query()
+        )
+    main(["stream", "b:9092", "t1", "SASL_SSL", "g", "--table", scratch, "--checkpoint", scratch, *options])
+    assert calls == [started, "awaited"]
+
+
 def test_stream_launch_needs_four_arguments(spark, scratch):
     with pytest.raises(SystemExit):
         main(["stream", "b:9092", "t1", "SASL_SSL", "--table", scratch, "--checkpoint", scratch])
