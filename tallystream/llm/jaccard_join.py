@@ -12,7 +12,6 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from heapq import merge
 from itertools import groupby
@@ -34,31 +33,33 @@ _GROUP = 2000
 # that a passage found in many documents doesn't make one family of them.
 _COMMON = 16
 # How much more a probe of a long list costs than a merge step of a short one.
-_PROBE_COST = 0.01
+_PROBE_COST = 0.001
 
 
-def occurring_at_least(lists: list[list[int]], least: int) -> Iterator[tuple[int, int]]:
+def occurring_at_least(lists: list[np.ndarray], least: int) -> Iterator[tuple[int, int]]:
     """(number, occurrences) of the numbers that stand in ``least`` or more sorted lists.
 
-    DivideSkip: the longest lists are only probed by binary search, for numbers that
-    occur often enough in the others, which are merged with a heap.
+    DivideSkip: the shorter lists are merged with a heap. The longest are only probed by
+    binary search, one after the other, for all numbers that can still occur often enough.
     """
     if len(lists) < least:
         return
     lists = sorted(lists, key=len)
     probed = min(least - 1, int(least / (_PROBE_COST * log2(len(lists[-1]) + 1) + 1)))
     short, long = lists[: len(lists) - probed], lists[len(lists) - probed :]
-    for number, copies in groupby(merge(*short)):
-        found = sum(1 for _ in copies)
-        if found < least - probed:
-            continue
-        for left, numbers in zip(range(probed, 0, -1), long, strict=True):
-            if found + left < least:
-                break
-            at = bisect_left(numbers, number)
-            found += at < len(numbers) and numbers[at] == number
-        if found >= least:
-            yield number, found
+    merged = groupby(merge(*(own.tolist() for own in short)))
+    counted = ((number, sum(1 for _ in copies)) for number, copies in merged)
+    likely = [x for x in counted if x[1] >= least - probed]
+    numbers, found = np.array(likely, dtype=np.int64).reshape(-1, 2).T
+    for left, own in zip(range(probed, 0, -1), long, strict=True):
+        possible = found + left >= least
+        numbers, found = numbers[possible], found[possible]
+        if not len(numbers):
+            return
+        at = np.minimum(np.searchsorted(own, numbers), len(own) - 1)
+        found += own[at] == numbers
+    enough = found >= least
+    yield from zip(numbers[enough].tolist(), found[enough].tolist(), strict=True)
 
 
 def _as_hashes(data: bytes | None) -> np.ndarray:
@@ -124,8 +125,7 @@ class _Links:
             if linked:
                 apart = self.component != self.component[new]
                 lists = [x[apart[x]] for x in lists] if apart[np.concatenate(lists)].any() else []
-            lists = [x.tolist() for x in lists if len(x)]
-            for i, common in occurring_at_least(lists, least):
+            for i, common in occurring_at_least([x for x in lists if len(x)], least):
                 if self.joins(common, i, new):
                     linked.append(i)
         self.filled[own] += 1
