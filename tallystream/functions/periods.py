@@ -42,6 +42,23 @@ def row_key_is_valid(key: Column | str) -> Column:
     return as_col(key).rlike(ROW_KEY_PATTERN)
 
 
+def row_key_may_be_in(key: Column | str, start_ms: int | None, stop_ms: int | None) -> Column:
+    """True for every valid key with ``start_ms <= time < stop_ms``, and for some others.
+
+    Only plain text comparisons, one range for each number of digits, so that the filter
+    reaches the scan of a stored table. Keys with leading zeros always pass.
+    """
+    key = as_col(key)
+    low = max(start_ms or 0, 0)
+    high = 10**19 - 1 if stop_ms is None else stop_ms - 1
+    found = key.startswith("0")
+    for digits in range(1, 20):
+        first, last = max(low, 10 ** (digits - 1)), min(high, 10**digits - 1)
+        if first <= last:
+            found |= (key >= f"{first} ms") & (key <= f"{last} ms")
+    return found
+
+
 def parse_row_key(key: Column | str) -> Column:
     """The key's digits as a BIGINT when the key is valid, else null."""
     key = as_col(key)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallystream import PERIOD_MS
 from tallystream.functions import decode_count, parse_row_key, row_key, row_key_is_valid
 from tallystream.functions.cells import is_count
+from tallystream.functions.periods import row_key_may_be_in
 from tallystream.operators.joins import broadcast_if_small
 
 CELL_KEY = ["row_key", "family", "qualifier"]
@@ -85,12 +86,6 @@ def decode_cell_values(cells: DataFrame) -> DataFrame:
     return latest_decoded(cells).select("row_key", "qualifier", "value_bytes", "cnt", "valid")
 
 
-def split_valid_counts(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(counts, quarantined)``: latest cells whose value is a 4-byte count, and the rest."""
-    d = latest_decoded(cells)
-    return d.where("valid"), d.where(~F.col("valid"))
-
-
 def get_row(cells: DataFrame, key: str | None = None) -> DataFrame:
     """All latest cells of one row with decoded counts. Without a key, the smallest row
     key in binary text order is read (a scalar subquery, evaluated by Spark)."""
@@ -147,6 +142,8 @@ def timed_counts(cells: DataFrame, start_ms: int | None = None, stop_ms: int | N
 
     The key filter runs before the latest-version aggregate, so it cuts the shuffle.
     """
+    if start_ms is not None or stop_ms is not None:
+        cells = cells.where(row_key_may_be_in("row_key", start_ms, stop_ms))
     keyed = cells.where(row_key_is_valid("row_key")).withColumn("key_ms", parse_row_key("row_key"))
     if start_ms is not None:
         keyed = keyed.where(F.col("key_ms") >= start_ms)
@@ -235,7 +232,8 @@ def empty_periods(
     first = -(-start_ms // period_ms) * period_ms
     ends = spark.range(first, stop_ms, period_ms).select(F.col("id").alias("key_ms"))
     present = (
-        cells.where(row_key_is_valid("row_key"))
+        cells.where(row_key_may_be_in("row_key", start_ms, stop_ms))
+        .where(row_key_is_valid("row_key"))
         .select(parse_row_key("row_key").alias("key_ms"))
         .where((F.col("key_ms") >= start_ms) & (F.col("key_ms") < stop_ms))
         .distinct()

@@ -3,6 +3,7 @@ no more shuffles than the work needs."""
 
 import pytest
 
+from tallystream.functions.periods import row_key_may_be_in
 from tallystream.plans import cells, counting, monitoring, offsets
 from tests.conftest import tables
 
@@ -78,3 +79,25 @@ def test_copies_fold_map_side_and_count_once(spark):
     first_exchange = plan.rindex("Exchange hashpartitioning")
     below = plan[first_exchange:]
     assert "HashAggregate(keys=[" in below and "functions=[]" in below
+
+
+def test_time_range_reaches_the_cell_scan(spark):
+    for job in (cells.top_words_in_range, cells.word_totals_in_range, cells.empty_periods):
+        plan = plan_of(job(spark, tables("sf0.001")))
+        pushed = plan[plan.index("PushedFilters:"):].split("\n")[0]
+        assert "GreaterThanOrEqual(row_key" in pushed, pushed
+
+
+def test_text_bounds_keep_every_key_in_range(spark):
+    keys = [f"{text} ms" for text in ("0", "7", "09", "10", "99", "100", "0100", "999", "1000", "12345678901234")]
+    df = spark.createDataFrame([(k,) for k in keys], "row_key string")
+    for start, stop in ((0, 10), (7, 100), (10, 1000), (99, 101), (None, 100), (100, None), (-5, 8), (5, 5)):
+        kept = {r.row_key for r in df.where(row_key_may_be_in("row_key", start, stop)).collect()}
+        times = {k: int(k[:-3]) for k in keys}
+        inside = {k for k, t in times.items() if (start is None or t >= start) and (stop is None or t < stop)}
+        assert inside <= kept
+    # Among keys with as many digits as the bounds, the text range is exact.
+    times = [1560335058000, 1560335060000, 1560335062000]
+    df = spark.createDataFrame([(f"{t} ms",) for t in times], "row_key string")
+    kept = df.where(row_key_may_be_in("row_key", 1560335060000, 1560335062000)).collect()
+    assert [r.row_key for r in kept] == ["1560335060000 ms"]
