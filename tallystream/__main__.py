@@ -76,6 +76,7 @@ def start_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     from tallystream.streaming import (
         StreamSettings,
         start_live_processing_time_job,
+        start_untimed_records,
         start_wordcount_stream,
     )
 
@@ -102,6 +103,9 @@ def start_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     )
     by_record_time = args.period_by == "record-time"
     start = start_wordcount_stream if by_record_time else start_live_processing_time_job
+    if by_record_time and args.allowed_lateness:
+        aside = f"{args.checkpoint.rstrip('/')}-untimed"
+        start_untimed_records(records, f"{aside}/records", f"{aside}/checkpoint", args.interval)
     start(records, settings).awaitTermination()
 
 

@@ -21,6 +21,7 @@ from tallystream.sources import read_record_stream
 from tallystream.streaming import (
     StreamSettings,
     start_live_processing_time_job,
+    start_untimed_records,
     start_watermarked_counts,
     start_wordcount_stream,
 )
@@ -56,15 +57,21 @@ def watermarked_stream_counts(
 ) -> DataFrame:
     """Event-time counts per period with a watermark ``delay`` behind the latest record
     time: ``(batch_time_ms, word, cnt)`` of the periods closed when the stream is
-    drained; records arriving after their period closed are not counted."""
+    drained; records arriving after their period closed are not counted. Records without a
+    time have no period that could close; they are kept aside and counted at the end."""
     base = work_dir(spark, "watermarked_counts")
     stream = read_record_stream(spark, table_path(tables_dir, "messages"), topics)
     start_watermarked_counts(
         stream, f"{base}/counts", f"{base}/checkpoint", delay=delay
     ).awaitTermination()
-    return spark.read.schema("batch_time_ms bigint, word string, cnt bigint").parquet(
+    start_untimed_records(
+        stream, f"{base}/untimed", f"{base}/untimed-checkpoint"
+    ).awaitTermination()
+    closed = spark.read.schema("batch_time_ms bigint, word string, cnt bigint").parquet(
         f"{base}/counts"
     )
+    untimed = spark.read.schema(stream.schema).parquet(f"{base}/untimed")
+    return closed.union(records.count_per_period(untimed))
 
 
 def live_processing_time_counts(

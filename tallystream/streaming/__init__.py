@@ -3,6 +3,7 @@
 from tallystream.streaming.jobs import (
     StreamSettings,
     start_live_processing_time_job,
+    start_untimed_records,
     start_watermarked_counts,
     start_wordcount_stream,
 )
@@ -10,6 +11,7 @@ from tallystream.streaming.jobs import (
 __all__ = [
     "StreamSettings",
     "start_live_processing_time_job",
+    "start_untimed_records",
     "start_watermarked_counts",
     "start_wordcount_stream",
 ]

@@ -5,20 +5,21 @@ counts per 2-second record-time period -> preview + upsert into the cell table,
 table version per micro-batch. A period's records may arrive over several micro-batches,
 so the counts are a streaming aggregation in update mode: each batch emits the new
 totals of the (period, word) pairs it touched, and the upsert replaces those cells.
-Progress and state live in the checkpoint; the sink appends version ``base + epoch_id``,
-so a batch replayed after a failure only repeats rows already stored, which readers
-count once. ``base`` is one above the table's highest version when the query first starts
-and is kept next to the checkpoint, so a stream can join a table that already holds
-versions and a restart keeps numbering where it left off. With
+Progress and state live in the checkpoint. Each batch's write is named by the stream and
+its epoch, and the table gives it a free version, so a batch replayed after a failure is
+stored once and other writers can share the table. With
 ``StreamSettings.allowed_lateness`` the job closes periods behind a watermark and its
 state stays bounded.
 
 ``start_watermarked_counts`` is the event-time variant: a watermark closes each period
 after the allowed delay, records of a closed period are dropped, and each period is
-emitted once, finished, in append mode; state stays bounded.
+emitted once, finished, in append mode; state stays bounded. A watermark can't place
+records without a time; ``start_untimed_records`` keeps them in a table of their own.
 
 ``start_live_processing_time_job`` keys each micro-batch by the time it ran and ignores
 record times; counts restart in every batch.
+
+Each batch's cells can also go to a wide-column store (``StreamSettings.store_client``).
 """
 
 from __future__ import annotations
@@ -26,15 +27,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystream import PERIOD_MS
+from tallystream import PERIOD_MS, TABLE
 from tallystream.functions import period_end_ms, utf8_text, words
 from tallystream.operators.layout import encode_cells
 from tallystream.operators.records import RECORD_KEY, count_words
 from tallystream.sinks.cell_table import CellTable
+from tallystream.sinks.store import write_cells_to_store
 
 ROCKSDB_PROVIDER = (
     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,9 +51,11 @@ class StreamSettings:
     interval such as ``"2 seconds"``. ``allowed_lateness`` (for example ``"15 minutes"``)
     bounds the job's state: replayed copies are remembered, and a period's counts kept
     open, only until the record-time watermark passes them; records arriving later are
-    dropped. Without it every period stays open and every record key is remembered for
+    dropped, and records without a time are left to ``start_untimed_records``. Without it every period stays open and every record key is remembered for
     the life of the query, which is exact but lets state grow with the stream.
     ``preview_rows`` is the number of counts printed per batch.
+    ``store_client`` is a client factory for ``write_cells_to_store``; with it each batch's
+    cells are also put into ``store_table``. A replayed batch puts the same cells again.
     ``on_batch(counts, epoch_id)`` runs after a batch is stored, for example to commit
     source positions or report metrics; if it raises, the query stops and a restart
     replays that batch.
@@ -64,6 +68,8 @@ class StreamSettings:
     preview_rows: int = 10
     state_store: str | None = ROCKSDB_PROVIDER
     on_batch: Callable[[DataFrame, int], None] | None = None
+    store_client: Callable[[], object] | None = None
+    store_table: str = TABLE
 
 
 def _trigger(writer, trigger: str):
@@ -97,7 +103,7 @@ def stream_id(spark: SparkSession, checkpoint_path: str) -> str:
 
 def _store_counts(table: CellTable, settings: StreamSettings, counts: DataFrame, epoch_id: int):
     # Cache only when more than the write reads the batch's counts.
-    reused = settings.preview_rows > 0 or settings.on_batch is not None
+    reused = settings.preview_rows > 0 or settings.on_batch or settings.store_client
     if reused:
         counts = counts.persist()
     try:
@@ -106,6 +112,9 @@ def _store_counts(table: CellTable, settings: StreamSettings, counts: DataFrame,
         if table.upsert(encode_cells(counts, table.family), write=write) is None:
             # Stored before a restart; the stream's state still needs the batch computed.
             counts.write.format("noop").mode("overwrite").save()
+        if settings.store_client is not None:
+            cells = encode_cells(counts, table.family)
+            write_cells_to_store(cells, settings.store_client, settings.store_table)
         if settings.on_batch is not None:
             settings.on_batch(counts, epoch_id)
     finally:
@@ -113,6 +122,28 @@ def _store_counts(table: CellTable, settings: StreamSettings, counts: DataFrame,
             counts.unpersist()
 
 
+def _has_time() -> Column:
+    """True for records that a watermark can place: it starts at the epoch."""
+    return F.coalesce(F.unix_micros("timestamp") > 0, F.lit(False))
+
+
+def start_untimed_records(
+    records: DataFrame, output_path: str, checkpoint_path: str, trigger: str = "available_now"
+) -> StreamingQuery:
+    """Append the records without a time, unchanged, to a Parquet table.
+
+    The jobs with a watermark leave out exactly these. Counted from this table
+    (``operators.records.count_per_period``) they complete those jobs' results.
+    """
+    writer = (
+        records.where(~_has_time())
+        .writeStream.format("parquet")
+        .option("path", output_path)
+        .option("checkpointLocation", checkpoint_path)
+    )
+    return _trigger(writer, trigger).start()
+
+
 def start_wordcount_stream(
     records: DataFrame, settings: StreamSettings, period_ms: int = PERIOD_MS
 ) -> StreamingQuery:
@@ -131,7 +162,7 @@ def start_wordcount_stream(
         counts = count_words(tokens, "batch_time_ms")
     else:
         # Group on the window itself so the watermark can close periods and evict them.
-        timed = records.withWatermark("timestamp", settings.allowed_lateness)
+        timed = records.where(_has_time()).withWatermark("timestamp", settings.allowed_lateness)
         distinct = timed.dropDuplicatesWithinWatermark(RECORD_KEY)
         tokens = distinct.select("timestamp", F.explode(words(utf8_text("value"))).alias("word"))
         period = F.window("timestamp", f"{period_ms} milliseconds")
@@ -164,7 +195,8 @@ def start_watermarked_counts(
     ``window`` column itself (not a number derived from it), which is what lets the
     watermark evict finished periods from state.
     """
-    timed = records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+    timed = records.where(_has_time()).withWatermark("timestamp", delay)
+    timed = timed.dropDuplicatesWithinWatermark(RECORD_KEY)
     tokens = timed.select(
         "timestamp", F.explode(words(utf8_text("value"))).alias("word")
     )
@@ -185,7 +217,8 @@ def start_watermarked_counts(
 
 def start_live_processing_time_job(records: DataFrame, settings: StreamSettings) -> StreamingQuery:
     """Counts keyed by the time each micro-batch runs; record times are ignored and
-    counts restart in every batch.
+    counts restart in every batch. A record delivered twice counts twice, whether or not
+    its copies meet in one batch.
 
     The batch time is stamped with ``current_timestamp()`` on the stream itself: Spark
     fixes it per micro-batch and records it in the checkpoint, so a replayed batch gets
@@ -195,8 +228,7 @@ def start_live_processing_time_job(records: DataFrame, settings: StreamSettings)
     table = CellTable(records.sparkSession, settings.table_path)
 
     def store(batch: DataFrame, epoch_id: int) -> None:
-        distinct = batch.select(*RECORD_KEY, "value", "_batch_time").distinct()
-        tokens = distinct.select(
+        tokens = batch.select(
             F.unix_millis("_batch_time").alias("batch_time_ms"),
             F.explode(words(utf8_text("value"))).alias("word"),
         )

@@ -1,6 +1,7 @@
 """Streaming jobs over record files: one file per micro-batch, drained with availableNow."""
 
 import datetime
+import functools
 import os
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from tallystream.sources.records import RECORDS_SCHEMA
 from tallystream.streaming import (
     StreamSettings,
     start_live_processing_time_job,
+    start_untimed_records,
     start_watermarked_counts,
     start_wordcount_stream,
 )
@@ -262,3 +264,41 @@ def test_failed_backfill_leaves_rows_as_they_were(spark, scratch):
     with pytest.raises(Exception, match="COUNT_OVERFLOW"):
         table.replace_periods(encode_cells(counts.withColumn("cnt", F.lit(2**31))))
     assert [r.qualifier for r in table.latest().collect()] == ["a"]
+
+
+def test_records_without_a_time_are_kept_beside_a_watermark(spark, scratch):
+    src = os.path.join(scratch, "in")
+    write_files(src, [rows_at(["a"], T0) + rows_at(["untimed"], -1, first_offset=1)])
+    stream = read_record_stream(spark, src)
+    s = settings_in(scratch, allowed_lateness="10 seconds")
+    start_wordcount_stream(stream, s).awaitTermination()
+    aside = os.path.join(scratch, "untimed")
+    start_untimed_records(stream, aside, os.path.join(scratch, "untimed-ckpt")).awaitTermination()
+    assert table_rows(spark, s.table_path) == {"1560335060000 ms": {"a": 1}}
+    counts = count_per_period(spark.read.schema(RECORDS_SCHEMA).parquet(aside)).collect()
+    assert [tuple(r) for r in counts] == [(0, "untimed", 1)]
+
+
+class FileClient:
+    """Writes each put to a file of its own."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def put(self, table, row_key, cells):
+        for column, value in cells.items():
+            name = f"{table},{row_key.decode()},{column.decode()},{int.from_bytes(value, 'big')}"
+            open(os.path.join(self.folder, name), "w").close()
+
+    def close(self):
+        pass
+
+
+def test_stream_puts_each_batch_into_a_store(spark, scratch):
+    src, puts = os.path.join(scratch, "in"), os.path.join(scratch, "puts")
+    os.makedirs(puts)
+    write_files(src, [rows_at(["a b"], T0), rows_at(["a"], T0, first_offset=1)])
+    s = settings_in(scratch, store_client=functools.partial(FileClient, puts), store_table="t")
+    start_wordcount_stream(read_record_stream(spark, src, max_files_per_trigger=1), s).awaitTermination()
+    cell = "t,1560335060000 ms,word_counts"
+    assert set(os.listdir(puts)) == {f"{cell}:a,1", f"{cell}:b,1", f"{cell}:a,2"}
