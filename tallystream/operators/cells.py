@@ -18,6 +18,7 @@ from tallystream.functions import decode_count, parse_row_key, row_key, row_key_
 from tallystream.functions.cells import is_count
 from tallystream.functions.periods import row_key_may_be_in
 from tallystream.operators.joins import broadcast_if_small
+from tallystream.operators.ordered import DEFAULT_CHUNK, running_before
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 # Largest epoch-millisecond magnitude a Spark timestamp holds (about year 294,000).
@@ -253,17 +254,17 @@ def word_periods(cells: DataFrame, start_ms: int | None = None, stop_ms: int | N
 def cumulative_word_counts(cells: DataFrame, start_ms: int, stop_ms: int) -> DataFrame:
     """Running total of each word's count across its rows in time order.
 
-    The window is partitioned by word; a word's partition holds at most one row per
-    period of the range asked for.
+    A frequent word's rows are spread over tasks by stretches of time.
     """
-    running = (
-        Window.partitionBy("word").orderBy("key_ms").rowsBetween(Window.unboundedPreceding, 0)
+    counts = word_periods(cells, start_ms, stop_ms)
+    running = running_before(
+        counts, ["word"], "key_ms", "cnt", "sum", "before", chunk=PERIOD_MS * DEFAULT_CHUNK
     )
-    return word_periods(cells, start_ms, stop_ms).select(
+    return running.select(
         "word",
         "key_ms",
         F.col("cnt").cast("int").alias("cnt"),
-        F.sum("cnt").over(running).cast("bigint").alias("running_total"),
+        (F.coalesce("before", F.lit(0)) + F.col("cnt")).cast("bigint").alias("running_total"),
     )
 
 
