@@ -1,15 +1,14 @@
 """Documents that hold passages of test items, also edited ones.
 
-1. The test items' three-word sequences are looked up in every document; how many
-   documents hold each one tells which are rare.
-2. A document and an item that share a rare sequence are aligned around it word by word
-   (Smith-Waterman). The score is the share of the item that the best local alignment
-   recovers, less its changes.
+1. The test items' three-word sequences are looked up in every document.
+2. A document and an item that share a sequence, however common, are aligned around it word
+   by word (Smith-Waterman). The score is the share of the item that the best local alignment
+   recovers, less its changes. Passages that lack too many of the item's words to reach the
+   least score are passed over.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,20 +46,49 @@ def alignment_scores(item: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return best / (_MATCH * len(item))
 
 
-def _passages(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Overlapping stretches of ``words`` that cover an item laid at each of ``starts``."""
+def highest_possible(item: np.ndarray, passage: np.ndarray) -> float:
+    """A score that no alignment of ``item`` with ``passage`` can exceed.
+
+    Each of the item's words that the passage lacks costs a change or a gap, unless it lies
+    outside the aligned part.
+    """
+    gains = np.where(np.isin(item, passage), _MATCH, -min(_CHANGE, _GAP))
+    sums = np.concatenate(([0], np.cumsum(gains)))
+    return float((sums - np.minimum.accumulate(sums)).max()) / (_MATCH * len(item))
+
+
+def _passages(words: np.ndarray, starts: np.ndarray, length: int, least: float) -> np.ndarray:
+    """Stretches of ``words`` that cover an item laid at each of ``starts``.
+
+    They leave room on both sides for all the words that a copy scoring ``least`` can have added.
+    """
     step = max(1, length // 2)
-    at = np.unique(starts // step) * step - step // 2
-    places = at[:, None] + np.arange(length + 2 * step)
+    added = int(_MATCH * length * (1 - least) / _GAP)
+    at = np.unique(starts // step) * step - added
+    places = at[:, None] + np.arange(length + step + 2 * added)
     inside = (places >= 0) & (places < len(words))
     return np.where(inside, words[np.clip(places, 0, len(words) - 1)], np.uint64(0))
 
 
+def _best_score(item: np.ndarray, words: np.ndarray, starts: np.ndarray, least: float) -> float:
+    """Best score of ``item`` laid at any of ``starts``; 0 if none can reach ``least``."""
+    passages = _passages(words, starts, len(item), least)
+    passages = passages[[highest_possible(item, passage) >= least for passage in passages]]
+    return max(
+        (
+            float(alignment_scores(item, passages[k : k + 256]).max())
+            for k in range(0, len(passages), 256)
+        ),
+        default=0.0,
+    )
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFrame:
     """``doc_id, item_id, score`` for each document and test item aligned at ``least``.
 
-    An item's rare sequences are the half that the fewest documents hold, and all that are
-    as rare. Items are taken in passes of bounded size, each against all documents.
+    Only alignments with three words in a row in common are looked for: a copy in which every
+    second or third word is changed isn't found.
+    Items are taken in passes of bounded size, each against all documents.
 
     Words end at white space and ASCII punctuation, A to Z lower-cased. Null texts, and
     items of fewer than three words, match nothing; repeated rows give a result each, and
@@ -86,56 +114,39 @@ def _leaks_of(docs: DataFrame, items: list[tuple[int, bytes]], least: float) ->
     context = docs.sparkSession.sparkContext
     words = [_item_words(text) for _, text in items]
     seeds = [window_hashes(w, _SEED) for w in words]
-    every = np.unique(np.concatenate([*seeds, np.empty(0, np.uint64)]))
-    wanted = context.broadcast(every)
-
-    def held(text: bytes | None, among: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The document's words, the places of sequences found, and their numbers."""
-        own = _item_words(text)
-        windows = window_hashes(own, _SEED)
-        at = np.minimum(np.searchsorted(among, windows), max(0, len(among) - 1))
-        places = np.flatnonzero(among[at] == windows) if len(among) else at[:0]
-        return own, places, at[places]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times = np.zeros(len(wanted.value), dtype=np.int64)
-        for _, text in rows(batches):
-            times[np.unique(held(text, wanted.value)[2])] += 1
-        some = np.flatnonzero(times)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(times[some])], ["seed", "n"])
-
-    source = id_and_text(docs)
-    times = np.zeros(len(every), dtype=np.int64)
-    counted = source.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n"))
-    for seed, n in counted.collect():
-        times[seed] = n
-
-    # Rare sequence -> the items that hold it, and where.
-    holders: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    for i, own in enumerate(seeds):
-        if len(own):
-            n = times[np.searchsorted(every, own)]
-            for place in np.flatnonzero(n <= np.sort(n)[len(n) // 2]).tolist():
-                holders[int(own[place])].append((i, place))
-    rare = np.array(sorted(holders), dtype=np.uint64)
-    shared = context.broadcast((rare, [holders[int(s)] for s in rare], words, [i for i, _ in items]))
+    lengths = [len(own) for own in seeds]
+    every = np.concatenate([*seeds, np.empty(0, np.uint64)])
+    order = np.argsort(every, kind="stable")
+    # Each distinct sequence, where its holders begin, and for each holder the item and the place.
+    among, first = np.unique(every[order], return_index=True)
+    first = np.append(first, len(every))
+    holders = np.repeat(np.arange(len(items)), lengths)[order]
+    offsets = np.concatenate([*map(np.arange, lengths), np.empty(0, np.int64)])[order]
+    shared = context.broadcast((among, first, holders, offsets, words, [i for i, _ in items]))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        among, places_of, item_words, names = shared.value
+        among, first, holders, offsets, item_words, names = shared.value
         for batch in batches:
             out = []
             for doc_id, text in rows(iter([batch])):
-                own, places, numbers = held(text, among)
-                starts = defaultdict(list)
-                for place, number in zip(places.tolist(), numbers.tolist(), strict=True):
-                    for item, offset in places_of[number]:
-                        starts[item].append(place - offset)
-                for item, at in starts.items():
-                    passages = _passages(own, np.array(at), len(item_words[item]))
-                    score = max(
-                        float(alignment_scores(item_words[item], passages[k : k + 256]).max())
-                        for k in range(0, len(passages), 256)
-                    )
+                own = _item_words(text)
+                windows = window_hashes(own, _SEED)
+                if not len(among) or not len(windows):
+                    continue
+                at = np.minimum(np.searchsorted(among, windows), len(among) - 1)
+                places = np.flatnonzero(among[at] == windows)
+                if not len(places):
+                    continue
+                begin = first[at[places]]
+                n = first[at[places] + 1] - begin
+                held = np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())
+                starts = np.repeat(places, n) - offsets[held]
+                by_item = np.argsort(holders[held], kind="stable")
+                found, cuts = np.unique(holders[held][by_item], return_index=True)
+                for item, own_starts in zip(
+                    found.tolist(), np.split(starts[by_item], cuts[1:]), strict=True
+                ):
+                    score = _best_score(item_words[item], own, own_starts, least)
                     if score >= least:
                         out.append((doc_id, names[item], score))
             columns = zip(*out, strict=True) if out else ([], [], [])
@@ -145,4 +156,4 @@ def _leaks_of(docs: DataFrame, items: list[tuple[int, bytes]], least: float) ->
                 ["doc_id", "item_id", "score"],
             )
 
-    return source.mapInArrow(align, "doc_id long, item_id long, score double")
+    return id_and_text(docs).mapInArrow(align, "doc_id long, item_id long, score double")
