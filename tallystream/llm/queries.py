@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystream.llm.collocations import find_collocations
 from tallystream.llm.decontamination import find_leaks
+from tallystream.llm.filter_audit import audit_filters
 from tallystream.llm.jaccard_join import jaccard_components
 from tallystream.llm.language_id import predict_language, train_language_model
 from tallystream.llm.license_scan import find_licenses
+from tallystream.llm.nearest import NearestIndex
 from tallystream.llm.packing import pack_documents
 from tallystream.llm.quality_rules import score_documents
 from tallystream.llm.secret_scan import find_secrets
@@ -104,3 +107,20 @@ def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that documents state."""
     return find_licenses(documents(spark, tables_dir))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    index = NearestIndex(spark.read.parquet(table_path(tables_dir, "embeddings")), k=5)
+    return index.search(F.col("vec_id") % 50 == 0)
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    return audit_filters(documents(spark, tables_dir), labels, part="source")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return find_collocations(documents(spark, tables_dir))
