@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from tallystream.llm.saved import saved
 
 BRANCHES = 8
-# Vectors in a leaf, as long as the sample allows for so many leaves.
-LEAF_ROWS = 256
+# About as many leaves has the tree, whatever the table's size: queries then send the same
+# number of results at every size.
+LEAVES = 64
 SAMPLE_ROWS = 32_768
 CALIBRATION_ROWS = 256
 # Vectors, and queries, of a leaf that one task compares.
@@ -166,7 +167,7 @@ class NearestIndex:
     beside different vectors counts with each of them. ``k`` is the largest result.
     """
 
-    def __init__(self, vectors: DataFrame, k: int = 5, recall: float = 0.95):
+    def __init__(self, vectors: DataFrame, k: int = 5, recall: float = 0.93):
         self.k = k
         self.spark = vectors.sparkSession
         self.vectors = saved(_valid(vectors), "vectors")
@@ -180,12 +181,11 @@ class NearestIndex:
             .withColumn("point", F.monotonically_increasing_id()),
             "points",
         )
-        n = points.count()
         sample = points.select("point", "vector").orderBy(F.xxhash64("vector"), "point")
         rows = sample.limit(SAMPLE_ROWS).toArrow()
         self.tree = MeansTree(
             _unit(_matrix(rows["vector"])) if rows.num_rows else np.zeros((0, 1)),
-            max(16, LEAF_ROWS * rows.num_rows // max(n, 1)),
+            max(16, rows.num_rows // LEAVES),
         )
         tree = self.spark.sparkContext.broadcast(self.tree)
 
