@@ -1,11 +1,11 @@
 """Phrases of two to four words that occur far more often than their parts suggest.
 
-Phrases are counted in a trie over word numbers. Below a shallow top, each subtree is one
-hash container from the rest of a phrase to its count. The container of a word that is very
-frequent in the whole corpus is burst: its phrases go to containers one word deeper, and so
-on, so that no subtree grows with the corpus. A task that holds many phrases spills whole
-subtrees as sorted runs. Runs are dealt by the prefix of their subtree, and one task merges
-all runs of a prefix.
+Phrases are counted in a trie over word numbers. Below a shallow top, hash containers hold
+whole subtrees, each container those of many prefixes. The subtree of a word that is very
+frequent in the whole corpus is burst: its phrases go to the containers of prefixes one
+word longer, and so on, so that no subtree grows with the corpus. A task that holds many
+phrases spills whole containers as sorted runs. Containers are numbered alike in all tasks,
+and one task merges all runs of a number.
 
 Only words that reach the least count take part: a phrase is never more frequent than any
 of its words.
@@ -13,7 +13,7 @@ of its words.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,57 +22,71 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystream.llm.dictionary import SHARD_BYTES, OwnNumbers, numbered, with_terms
+from tallystream.llm.dictionary import (
+    RUNS,
+    RUNS_TYPE,
+    SHARD_BYTES,
+    OwnNumbers,
+    dictionary_parts,
+    number_words,
+    pack,
+    terms_of,
+    unpack,
+    with_terms,
+    word_runs,
+)
 from tallystream.llm.saved import saved
 
 LONGEST = 4
-# Occurrences of a word from which its container is burst.
+# Occurrences of a word from which its subtree is burst.
 BURST = 1 << 16
-# Phrases that a task holds before it spills, and merges at a time.
+# Phrases that a task holds before it spills.
 HELD = 1 << 19
 _WIDTH = 4
 # Upper case becomes lower case, tabs blanks, and ends of pieces a byte that no text holds.
-_END = 0xFF
+_END = b"\xff"
 _TEXT = bytes(
-    _END if chr(b) in ".,;:!?" or 0x0A <= b <= 0x0D else 0x20 if b == 0x09 else b
+    _END[0] if chr(b) in ".,;:!?" or 0x0A <= b <= 0x0D else 0x20 if b == 0x09 else b
     for b in bytes(range(256)).lower()
 )
-_SHARDS = "shard long, lang string, own_terms array<int>, words array<binary>, counts array<long>"
-_RUNS = "lang string, prefix binary, phrases binary, counts binary"
+_SHARDS = f"shard long, corpus string, own_terms binary, n_words long, runs {RUNS_TYPE}"
+_PHRASES = "part int, prefix int, phrases binary, counts binary"
 # First word and number of words of every shorter phrase inside one of LONGEST words.
 _INNER = [(at, n) for n in range(2, LONGEST) for at in range(LONGEST - n + 1)]
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of one language as word numbers, 0 standing between pieces."""
+def _shards(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Texts of one language as word numbers from 1 on, 0 standing between pieces."""
     number, held, size = 0, {}, 0
 
     def full() -> Iterator[pa.RecordBatch]:
         nonlocal number
         for lang, (numbers, texts) in held.items():
             own = np.concatenate(texts)
-            found = np.bincount(own, minlength=len(numbers) + 1)[1:]
-            shard = (TaskContext.get().partitionId() << 32) + number
+            counts = np.bincount(own, minlength=len(numbers))
+            # The end of a piece isn't a word.
+            del numbers[_END]
+            new, runs = word_runs(numbers, counts[1:], parts)
+            columns = {
+                "shard": pa.array([(TaskContext.get().partitionId() << 32) + number], pa.int64()),
+                "corpus": pa.array([lang], pa.string()),
+                "own_terms": pa.array([pack(np.append(0, new + 1)[own])], pa.binary()),
+                "n_words": pa.array([counts[1:].sum()], pa.int64()),
+                "runs": pa.array([runs], RUNS),
+            }
             number += 1
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([shard], pa.int64()),
-                    pa.array([lang], pa.string()),
-                    pa.array([own], pa.list_(pa.int32())),
-                    pa.array([list(numbers)], pa.list_(pa.binary())),
-                    pa.array([found], pa.list_(pa.int64())),
-                ],
-                ["shard", "lang", "own_terms", "words", "counts"],
-            )
-
-    end = bytes([_END])
+            yield pa.RecordBatch.from_pydict(columns)
+
     for batch in batches:
         for lang, text in zip(*batch.columns, strict=True):
-            numbers, texts = held.setdefault(lang.as_py(), (OwnNumbers(1), []))
-            words = text.as_py().translate(_TEXT).replace(end, b" \xff ").split()
-            size += len(text.as_py())
-            own = [0 if w == end else numbers[w] for w in words]
-            texts.append(np.array([*own, 0], dtype=np.int32))
+            lang, text = lang.as_py(), text.as_py()
+            if lang not in held:
+                held[lang] = OwnNumbers({_END: 0}), []
+            numbers, texts = held[lang]
+            words = text.translate(_TEXT).replace(_END, b" \xff ").split()
+            words.append(_END)
+            texts.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+            size += len(text)
             if size >= SHARD_BYTES:
                 yield from full()
                 held, size = {}, 0
@@ -105,67 +119,71 @@ def _entries(terms: np.ndarray, hot: np.ndarray) -> Iterator[tuple[int, np.ndarr
             yield size, alone
 
 
-def _add(trie: dict, lang: str, size: int, phrases: np.ndarray) -> None:
-    """Count phrases in the containers of their prefixes of ``size`` words."""
-    if not len(phrases):
-        return
-    phrases = phrases[np.lexsort(phrases[:, :size].T)]
-    new = np.any(phrases[1:, :size] != phrases[:-1, :size], axis=1)
-    bounds = [0, *(np.flatnonzero(new) + 1).tolist(), len(phrases)]
-    keys = phrases.view(f"V{_WIDTH * LONGEST}").ravel().tolist()
-    for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-        prefix = lang, keys[start][: _WIDTH * size]
-        if prefix not in trie:
-            trie[prefix] = Counter()
-        trie[prefix].update(keys[start:end])
+def _containers(phrases: np.ndarray, prefix: int, parts: int) -> np.ndarray:
+    """The number of the container that holds the subtree of each phrase's prefix."""
+    mixed = np.zeros(len(phrases), dtype=np.uint64)
+    for k in range(prefix):
+        mixed = (mixed ^ phrases[:, k].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return (mixed % np.uint64(parts)).astype(np.int64)
+
+
+def _add(trie: dict, prefix: int, phrases: np.ndarray, parts: int) -> None:
+    """Count phrases in the containers of their first ``prefix`` words."""
+    part = _containers(phrases, prefix, parts)
+    order = np.argsort(part, kind="stable")
+    keys = phrases[order].view(f"V{_WIDTH * LONGEST}").ravel().tolist()
+    bounds = np.searchsorted(part[order], np.arange(parts + 1))
+    for i in np.flatnonzero(np.diff(bounds)).tolist():
+        trie[i, prefix].update(keys[bounds[i] : bounds[i + 1]])
 
 
 def _spill(trie: dict, n: int) -> Iterator[pa.RecordBatch]:
-    """Take the largest subtrees out of the trie, ``n`` phrases or all, as sorted runs."""
-    runs = []
-    for prefix in sorted(trie, key=lambda p: len(trie[p]), reverse=True):
+    """Take the largest containers out of the trie, ``n`` phrases or all, as sorted runs."""
+    for part, prefix in sorted(trie, key=lambda c: len(trie[c]), reverse=True):
         if n <= 0:
             break
-        subtree = trie.pop(prefix)
-        n -= len(subtree)
-        run = sorted(subtree)
-        counts = np.fromiter(map(subtree.__getitem__, run), "<u4", len(run))
-        runs.append((*prefix, b"".join(run), counts.tobytes()))
-    for at in range(0, len(runs), 4096):
-        columns = zip(*runs[at : at + 4096], strict=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, [pa.string(), *[pa.binary()] * 3], strict=True)],
-            ["lang", "prefix", "phrases", "counts"],
+        container = trie.pop((part, prefix))
+        n -= len(container)
+        run = sorted(container)
+        counts = np.fromiter(map(container.__getitem__, run), np.int64, len(run))
+        phrases = np.frombuffer(b"".join(run), ">u4").reshape(-1, LONGEST).T.ravel()
+        yield pa.RecordBatch.from_pydict(
+            {
+                "part": pa.array([part], pa.int32()),
+                "prefix": pa.array([prefix], pa.int32()),
+                "phrases": pa.array([pack(phrases)], pa.binary()),
+                "counts": pa.array([pack(counts)], pa.binary()),
+            }
         )
 
 
-def _count(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], parts: int, most: int) -> Iterator[pa.RecordBatch]:
     """Count the phrases of shards, holding about ``most`` of them."""
-    trie: dict[tuple[str, bytes], Counter] = {}
+    trie: dict[tuple[int, int], Counter] = defaultdict(Counter)
     for batch in batches:
-        for lang, own, term, hot in zip(*batch.columns, strict=True):
-            own = own.values.to_numpy()
-            # Numbers of words that are too rare are null; they end pieces, too.
-            terms = np.append(0, term.values.fill_null(0).to_numpy())[own]
-            is_hot = np.append(False, hot.values.fill_null(False).to_numpy(zero_copy_only=False))
-            for size, phrases in _entries(terms, is_hot[own]):
-                _add(trie, lang.as_py(), size, phrases)
+        for own, runs in zip(*batch.columns, strict=True):
+            own = unpack(own.as_py())
+            # Words that are too rare have the number 0 and end pieces, too.
+            terms = np.append(0, terms_of(pack(np.arange(own.max())), runs.as_py()))[own]
+            for prefix, phrases in _entries(terms, terms % 2 == 1):
+                _add(trie, prefix, phrases, parts)
             if (held := sum(map(len, trie.values()))) > most:
                 yield from _spill(trie, held - most // 2)
     yield from _spill(trie, 1 << 62)
 
 
-def _merged(lang: str, runs: list[tuple[bytes, bytes, bytes]], least: int) -> pa.RecordBatch:
-    """Phrases of whole subtrees that occur ``least`` times or more, with their counts."""
-    keys = np.frombuffer(b"".join(r[1] for r in runs), ">u4").reshape(-1, LONGEST)
-    counts = np.frombuffer(b"".join(r[2] for r in runs), "<u4").astype(np.int64)
-    sizes = [len(r[0]) // _WIDTH for r in runs]
-    sizes = np.repeat(sizes, [len(r[2]) // 4 for r in runs])
+def _merge(runs: pa.Table, least: int) -> pa.Table:
+    """Phrases of one container that occur ``least`` times or more, with their counts."""
+    keys = [unpack(r.as_py()).reshape(LONGEST, -1).T for r in runs["phrases"]]
+    prefix = np.repeat(runs["prefix"].to_numpy(), [len(k) for k in keys])
+    keys = np.concatenate(keys).astype(">u4")
+    counts = np.concatenate([unpack(r.as_py()) for r in runs["counts"]])
     order = np.lexsort(keys.T[::-1])
-    keys, counts, sizes = keys[order], counts[order], sizes[order]
+    keys, counts, prefix = keys[order], counts[order], prefix[order]
     phrases, totals = [], []
     for n in range(2, LONGEST + 1):
-        own = (sizes <= n) & (keys[:, n - 1] > 0)
+        own = (prefix <= n) & (keys[:, n - 1] > 0)
         if not own.any():
             continue
         heads = np.ascontiguousarray(keys[own, :n])
@@ -173,42 +191,21 @@ def _merged(lang: str, runs: list[tuple[bytes, bytes, bytes]], least: int) -> pa
         found = np.add.reduceat(counts[own], first)
         phrases += heads[first[found >= least]].view(f"V{_WIDTH * n}").ravel().tolist()
         totals += found[found >= least].tolist()
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([lang] * len(phrases), pa.string()),
-            pa.array(phrases, pa.binary()),
-            pa.array(totals, pa.int64()),
-        ],
-        ["lang", "phrase", "a"],
-    )
+    return pa.table({"phrase": pa.array(phrases, pa.binary()), "a": pa.array(totals, pa.int64())})
 
 
-def count_phrases(shards: DataFrame, least: int, most_held: int = HELD) -> DataFrame:
-    """``lang, phrase, a``: phrases of 2 to 4 words that occur ``least`` times or more.
+def count_phrases(shards: DataFrame, parts: int, least: int, most_held: int = HELD) -> DataFrame:
+    """``phrase, a``: phrases of 2 to 4 words that occur ``least`` times or more.
 
-    ``shards`` has ``lang``, ``own_terms``, and for its own numbers from 1 on ``term`` and
-    ``hot``. A phrase is its words' numbers, four big-endian bytes each. A task spills beyond ``most_held`` phrases.
+    ``shards`` has ``own_terms`` and ``terms`` (see ``dictionary.with_terms``); the subtrees
+    of words with odd numbers are burst. A phrase is its words' numbers, four big-endian bytes each.
+    A task holds about ``most_held`` phrases.
     """
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, n, last = [], 0, None
-        for batch in batches:
-            for lang, *run in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if runs and (lang != last[0] or (n > most_held and run[0] != last[1])):
-                    yield _merged(last[0], runs, least)
-                    runs, n = [], 0
-                last = lang, run[0]
-                runs.append(run)
-                n += len(run[2]) // 4
-        if runs:
-            yield _merged(last[0], runs, least)
-
     return (
-        shards.select("lang", "own_terms", "term", "hot")
-        .mapInArrow(lambda batches: _count(batches, most_held), _RUNS)
-        .repartition("lang", "prefix")
-        .sortWithinPartitions("lang", "prefix")
-        .mapInArrow(merge, "lang string, phrase binary, a long")
+        shards.select("own_terms", "terms")
+        .mapInArrow(lambda batches: _count(batches, parts, most_held), _PHRASES)
+        .groupBy("part")
+        .applyInArrow(lambda runs: _merge(runs, least), "phrase binary, a long")
     )
 
 
@@ -237,10 +234,13 @@ def _not_contained(phrases: DataFrame) -> DataFrame:
 
 
 def _scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
-    """``phrases`` with ``score, l, r`` of the cut that scores lowest, the first of equals."""
+    """``phrases`` with ``score, l, r`` of the cut that scores lowest, the first of equals.
+
+    ``counts`` has the ``lang`` of single words, which one cut of every phrase meets.
+    """
     at = F.col("at")
     cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), _words_in("phrase") - 1)).alias("at"))
-    left = counts.select(F.col("phrase").alias("_left"), F.col("a").alias("l"))
+    left = counts.select("lang", F.col("phrase").alias("_left"), F.col("a").alias("l"))
     right = counts.select(F.col("phrase").alias("_right"), F.col("a").alias("r"))
     found = cuts.join(left, _part("phrase", F.lit(0), at) == F.col("_left")).join(
         right, _part("phrase", at, _words_in("phrase") - at) == F.col("_right")
@@ -249,7 +249,8 @@ def _scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
     product = F.col("a").cast("decimal(19,0)") * F.lit(2_000_000).cast("decimal(7,0)")
     score = F.call_function("div", product, (F.col("l") + F.col("r")).cast("decimal(19,0)"))
     lowest = F.min(F.struct(score.alias("score"), "at", "l", "r")).alias("cut")
-    return found.groupBy("lang", "phrase", "a").agg(lowest).select("lang", "phrase", "a", "cut.*")
+    lang = F.max("lang").alias("lang")
+    return found.groupBy("phrase", "a").agg(lang, lowest).select("lang", "phrase", "a", "cut.*")
 
 
 def find_collocations(
@@ -263,7 +264,7 @@ def find_collocations(
     cut where it is lowest. Phrases that occur fewer than ``least`` times don't count, nor do
     those that stand inside one longer phrase for four fifths of their occurrences.
     Equal scores are ordered by ``a``, then by the phrase. A null ``lang`` is ``und``; null
-    texts have no words, and repeated rows count again. At most 2**32 - 1 different words
+    texts have no words, and repeated rows count again. At most 2**31 different words
     may reach ``least``. ``burst`` and ``most_held`` bound the memory of a task and don't
     change the result.
     """
@@ -271,21 +272,17 @@ def find_collocations(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
         F.col("text").cast("binary").alias("text"),
     ).where("text is not null")
-    shards = saved(source.mapInArrow(_shards, _SHARDS), "phrase-shards")
-    words = (
-        shards.select("lang", F.inline(F.arrays_zip("words", "counts")))
-        .groupBy("lang", F.col("words").alias("word"))
-        .agg(F.sum("counts").alias("n"))
-        .where(F.col("n") >= least)
-    )
-    terms = numbered(words, "phrase-terms").withColumn("hot", F.col("n") > burst)
-    in_terms = with_terms(shards, terms, ["lang"], "term", "hot")
-    phrases = saved(count_phrases(in_terms, least, most_held), "phrases")
+    parts = dictionary_parts(source)
+    shards = saved(source.mapInArrow(lambda b: _shards(b, parts), _SHARDS), "phrase-shards")
+    numbers = number_words(shards, parts, least, very_often=burst)
+    phrases = saved(count_phrases(with_terms(shards, numbers), parts, least, most_held), "phrases")
 
-    too_many = F.raise_error(F.lit("more than 2**32 - 1 frequent words"))
+    terms = numbers.where("shard is null").select(F.col("corpus").alias("lang"), F.inline("entries"))
+    too_many = F.raise_error(F.lit("more than 2**31 frequent words"))
     number = F.when(F.col("term") < 1 << 32, F.unhex(F.lpad(F.hex("term"), 2 * _WIDTH, "0")))
-    single = terms.select(number.otherwise(too_many).alias("phrase"), F.col("n").alias("a"))
-    scored = _scored(_not_contained(phrases), phrases.select("phrase", "a").union(single))
+    single = terms.select("lang", number.otherwise(too_many).alias("phrase"), F.col("n").alias("a"))
+    counts = phrases.select(F.lit(None).cast("string").alias("lang"), "phrase", "a").union(single)
+    scored = _scored(_not_contained(phrases), counts)
 
     order = [F.col("score").desc(), F.col("a").desc()]
     by_lang = Window.partitionBy("lang")
@@ -300,9 +297,7 @@ def find_collocations(
         .agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("words"))
         .withColumn("phrase", F.array_join("words.word", " "))
     )
-    sizes = shards.groupBy("lang").agg(
-        F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda s, x: s + x)).alias("n")
-    )
+    sizes = shards.groupBy(F.col("corpus").alias("lang")).agg(F.sum("n_words").alias("n"))
     rank = F.row_number().over(by_lang.orderBy(*order, "phrase"))
     return (
         texts.withColumn("rank", rank)

@@ -21,7 +21,19 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.llm.dictionary import SHARD_BYTES, OwnNumbers, numbered, with_terms
+from tallystream.llm.dictionary import (
+    RUNS,
+    RUNS_TYPE,
+    SHARD_BYTES,
+    OwnNumbers,
+    dictionary_parts,
+    number_words,
+    pack,
+    terms_of,
+    unpack,
+    with_terms,
+    word_runs,
+)
 from tallystream.llm.saved import saved
 from tallystream.llm.words import NO_ID
 
@@ -34,16 +46,10 @@ _PER_DOCUMENT = {
     "digest": pa.binary(),
     "other_failures": pa.string(),
 }
-_PER_SHARD = {
-    "row_starts": pa.list_(pa.int32()),
-    "own_terms": pa.list_(pa.int32()),
-    "counts": pa.list_(pa.int32()),
-    "words": pa.list_(pa.binary()),
-}
 _SHARDS = (
     "shard long, doc_id array<long>, part array<string>, digest array<binary>, "
-    "other_failures array<string>, row_starts array<int>, own_terms array<int>, "
-    "counts array<int>, words array<binary>"
+    "other_failures array<string>, row_starts binary, own_terms binary, counts binary, "
+    f"corpus string, runs {RUNS_TYPE}"
 )
 
 
@@ -56,17 +62,19 @@ def _other_failures(text: bytes) -> str:
     return failed + ("D" if _SYMBOLS.search(text) else "")
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shards(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Documents as sparse rows over the shard's own word numbers."""
 
     def full() -> pa.RecordBatch:
-        columns = [pa.array([(TaskContext.get().partitionId() << 32) + number], pa.int64())]
-        columns += [
-            pa.array([held[name]], pa.list_(kind)) for name, kind in _PER_DOCUMENT.items()
-        ]
-        own = [starts, np.concatenate(terms), np.concatenate(counts), list(numbers)]
-        columns += [pa.array([x], kind) for x, kind in zip(own, _PER_SHARD.values(), strict=True)]
-        return pa.RecordBatch.from_arrays(columns, ["shard", *_PER_DOCUMENT, *_PER_SHARD])
+        own, n = np.concatenate(terms), np.concatenate(counts)
+        totals = np.bincount(own, n, minlength=len(numbers)).astype(np.int64)
+        new, runs = word_runs(numbers, totals, parts)
+        columns = {"shard": pa.array([(TaskContext.get().partitionId() << 32) + number], pa.int64())}
+        columns |= {c: pa.array([held[c]], pa.list_(kind)) for c, kind in _PER_DOCUMENT.items()}
+        packed = {"row_starts": np.array(starts), "own_terms": new[own], "counts": n}
+        columns |= {c: pa.array([pack(x)], pa.binary()) for c, x in packed.items()}
+        columns |= {"corpus": pa.array([""]), "runs": pa.array([runs], RUNS)}
+        return pa.RecordBatch.from_pydict(columns)
 
     number, size = 0, 0
     held, starts, terms, counts, numbers = {c: [] for c in _PER_DOCUMENT}, [0], [], [], OwnNumbers()
@@ -74,8 +82,8 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(batch.num_rows):
             doc_id, text, part = (column[i].as_py() for column in batch.columns)
             found = Counter(text.split())
-            terms.append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))
-            counts.append(np.fromiter(found.values(), np.int32, len(found)))
+            terms.append(np.fromiter(map(numbers.__getitem__, found), np.int64, len(found)))
+            counts.append(np.fromiter(found.values(), np.int64, len(found)))
             starts.append(starts[-1] + len(found))
             held["doc_id"].append(doc_id)
             held["part"].append(part)
@@ -95,39 +103,39 @@ def document_term_matrix(docs: DataFrame, part: str = "source") -> DataFrame:
     """The corpus as compressed sparse rows, one table row for each shard of documents.
 
     Document ``i`` of a shard has the entries ``row_starts[i]`` to ``row_starts[i + 1]`` of
-    ``terms`` (corpus-wide word numbers) and ``counts``. ``doc_id``, ``part`` (``part`` of
-    ``docs``, null as an empty string), ``digest`` and ``other_failures`` are arrays over the
-    documents. A null text has no words; a null ``doc_id`` becomes the largest number.
+    ``counts`` and of the corpus-wide word numbers, ``terms_of(own_terms, terms)``; these are
+    packed (see ``dictionary``). ``doc_id``, ``part`` (``part`` of ``docs``, null as an empty
+    string), ``digest`` and ``other_failures`` are arrays over the documents. A null text has
+    no words; a null ``doc_id`` becomes the largest number.
     """
     source = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"),
         F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"),
     )
-    shards = saved(source.mapInArrow(_shards, _SHARDS), "term-shards")
-    words = shards.select(F.explode("words").alias("word")).distinct()
-    matrix = with_terms(shards, numbered(words, "terms"), [], "term")
-    terms = F.transform("own_terms", lambda own: F.get("term", own))
-    return matrix.withColumn("terms", terms).drop("own_terms", "term")
+    parts = dictionary_parts(source)
+    shards = saved(source.mapInArrow(lambda b: _shards(b, parts), _SHARDS), "term-shards")
+    return with_terms(shards, number_words(shards, parts))
 
 
 def _row_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document, the filters that it fails, except E."""
     for batch in batches:
         for i in range(batch.num_rows):
-            shard = {c: batch.column(c)[i].values for c in batch.schema.names}
-            starts = shard["row_starts"].to_numpy()
-            sums = np.append(0, np.cumsum(shard["counts"].to_numpy(), dtype=np.int64))
-            stored = np.append(0, np.cumsum(shard["terms"].to_numpy() > 0))
+            shard = {c: batch.column(c)[i] for c in batch.schema.names}
+            starts = unpack(shard["row_starts"].as_py())
+            sums = np.append(0, np.cumsum(unpack(shard["counts"].as_py())))
+            terms = terms_of(shard["own_terms"].as_py(), shard["terms"].as_py())
+            stored = np.append(0, np.cumsum(terms > 0))
             words, distinct = np.diff(sums[starts]), np.diff(stored[starts])
             few, dull = words < LEAST_WORDS, 100 * distinct < 50 * words
             fails = [
                 "A" * bool(a) + "B" * bool(b) + other.as_py()
                 for a, b, other in zip(few, dull, shard["other_failures"], strict=True)
             ]
+            kept = [shard[c].values for c in ("doc_id", "part", "digest")]
             yield pa.RecordBatch.from_arrays(
-                [shard["doc_id"], shard["part"], shard["digest"], pa.array(fails, pa.string())],
-                ["doc_id", "part", "digest", "fails"],
+                [*kept, pa.array(fails, pa.string())], ["doc_id", "part", "digest", "fails"]
             )
 
 
@@ -137,7 +145,7 @@ def count_failures(docs: DataFrame, labels: DataFrame, part: str = "source") ->
     ``good`` and ``toxic`` count those that ``labels`` marks so. Copies of a text fail E,
     but for the one with the smallest ``doc_id``.
     """
-    matrix = document_term_matrix(docs, part).drop("shard")
+    matrix = document_term_matrix(docs, part).drop("shard", "corpus")
     rows = matrix.mapInArrow(_row_totals, "doc_id long, part string, digest binary, fails string")
     marks = labels.groupBy("doc_id").agg(
         F.max((F.col("quality") == 1).cast("int")).alias("good"),

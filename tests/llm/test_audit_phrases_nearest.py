@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystream.llm.collocations import find_collocations
-from tallystream.llm.dictionary import numbered
+from tallystream.llm.dictionary import pack, unpack
 from tallystream.llm.filter_audit import audit_filters
 from tallystream.llm.nearest import MeansTree, NearestIndex
 
@@ -137,9 +137,10 @@ def test_collocations_of_nothing(spark):
     assert find_collocations(frame(spark, [(1, None, None, None), (2, "a b", None, None)])).count() == 0
 
 
-def test_numbers_have_no_gap(spark):
-    words = spark.range(1000).repartition(7).where("id % 3 = 0")
-    assert sorted(r.term for r in numbered(words, "test-terms").collect()) == list(range(1, 335))
+def test_packed_numbers_come_back():
+    numbers = np.array([0, 1, 255, 256, 2**40, 7])
+    assert unpack(pack(numbers)).tolist() == numbers.tolist()
+    assert unpack(pack(numbers[:0])).tolist() == []
 
 
 def closest(vectors, query, k):
