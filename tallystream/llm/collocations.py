@@ -41,7 +41,9 @@ LONGEST = 4
 # Occurrences of a word from which its subtree is burst.
 BURST = 1 << 16
 # Phrases that a task holds before it spills.
-HELD = 1 << 19
+HELD = 1 << 18
+# Places of a text whose phrases are counted at a time.
+_STEP = 1 << 16
 _WIDTH = 4
 # Upper case becomes lower case, tabs blanks, and ends of pieces a byte that no text holds.
 _END = b"\xff"
@@ -93,24 +95,21 @@ def _shards(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Record
     yield from full()
 
 
-def _entries(terms: np.ndarray, hot: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """(words in the prefix, phrases) for every place where a phrase starts.
+def _entries(terms: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(words in the prefix, phrases) for the places ``at``, where phrases start.
 
-    Phrases are rows of word numbers, padded with 0. A prefix ends at its first word that
+    Very frequent words, the hot ones, have odd numbers. Phrases are rows of word numbers, padded with 0. A prefix ends at its first word that
     isn't hot. Prefixes of two or more words that are all hot are entries of their own.
     """
-    padded = np.append(terms, np.zeros(LONGEST, dtype=terms.dtype))
-    hot = np.append(hot, np.zeros(LONGEST, dtype=bool))
-    at = np.flatnonzero((padded[:-1] > 0) & (padded[1:] > 0))
     phrases = np.zeros((len(at), LONGEST), dtype=">u4")
     going = np.ones(len(at), dtype=bool)
     for k in range(LONGEST):
-        going &= padded[at + k] > 0
-        phrases[going, k] = padded[at + k][going]
+        going &= terms[at + k] > 0
+        phrases[going, k] = terms[at + k][going]
     unended = np.ones(len(at), dtype=bool)
     for size in range(1, LONGEST + 1):
         unended &= phrases[:, size - 1] > 0
-        ends = ~hot[at + size - 1]
+        ends = phrases[:, size - 1] % 2 == 0
         yield size, phrases[unended & ends]
         unended &= ~ends
         if size > 1:
@@ -166,10 +165,13 @@ def _count(batches: Iterator[pa.RecordBatch], parts: int, most: int) -> Iterator
             own = unpack(own.as_py())
             # Words that are too rare have the number 0 and end pieces, too.
             terms = np.append(0, terms_of(pack(np.arange(own.max())), runs.as_py()))[own]
-            for prefix, phrases in _entries(terms, terms % 2 == 1):
-                _add(trie, prefix, phrases, parts)
-            if (held := sum(map(len, trie.values()))) > most:
-                yield from _spill(trie, held - most // 2)
+            starts = np.flatnonzero((terms[:-1] > 0) & (terms[1:] > 0))
+            terms = np.append(terms, np.zeros(LONGEST, dtype=terms.dtype))
+            for start in range(0, len(starts), _STEP):
+                for prefix, phrases in _entries(terms, starts[start : start + _STEP]):
+                    _add(trie, prefix, phrases, parts)
+                if (held := sum(map(len, trie.values()))) > most:
+                    yield from _spill(trie, held - most // 2)
     yield from _spill(trie, 1 << 62)
 
 

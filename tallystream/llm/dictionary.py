@@ -22,7 +22,7 @@ from tallystream.llm.saved import saved
 # Bytes of text in one shard, besides the text that ends it.
 SHARD_BYTES = 4 << 20
 # Bytes of text for one part of the dictionary.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 RUNS = pa.list_(pa.struct([("part", pa.int32()), ("words", pa.binary()), ("counts", pa.binary())]))
 RUNS_TYPE = "array<struct<part: int, words: binary, counts: binary>>"
 
