@@ -2,17 +2,21 @@
 
     python -m tallystream run <job> <tables_dir> <output_dir> [name=value ...]
     python -m tallystream stream <brokers> <topics> <protocol> <group_id> [site_file]
-        --table <cell table path> --checkpoint <checkpoint path> [--interval "2 seconds"]
-        [--period-by record-time | processing-time]
+        --checkpoint <checkpoint path> [--table <cell table path>] [--store <module:function>]
+        [--interval "2 seconds"] [--period-by record-time | processing-time] [--strict]
         [--allowed-lateness "15 minutes"] [--max-offsets-per-trigger N]
-    python -m tallystream table <cell table path> compact | compact-files | backfill <tables_dir>
+    python -m tallystream table <cell table path> compact | compact-files <new table path>
+    python -m tallystream table <cell table path> backfill <tables_dir>
     python -m tallystream jobs
 
 ``run`` writes the job's result as Parquet to ``output_dir``. Parameters are passed as
 ``name=value`` and converted to the type of the job's default (int, float or text).
-``stream`` takes the job's launch arguments: four are required and a fifth, the store
-client's site file, is optional (accepted and ignored here: the store client reads its
-own configuration). Topics are split on commas, repeats collapse. With ``--period-by
+``stream`` takes the job's launch arguments: four are required and a fifth, the store's site
+file, is optional. ``--store`` names a function that takes the site file (or None) and returns
+the function that puts a batch's cells into the store, for example
+``tallystream.sinks.store:thrift_store``; ``--table`` stores the cells as Parquet. At least one
+of them is needed. ``--strict`` stops the job at a record without a value. Topics are split
+on commas, repeats collapse. With ``--period-by
 processing-time`` each micro-batch is counted on its own, under the time it ran, and the
 job keeps no state.
 """
@@ -21,6 +25,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import pkgutil
 import sys
 
 from pyspark.sql import SparkSession
@@ -72,35 +77,30 @@ def run_job(spark: SparkSession, job: str, tables_dir: str, output_dir: str, pai
 
 
 def start_stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    from tallystream.sources import read_broker_stream
     from tallystream.streaming import (
+        Launch,
         StreamSettings,
         start_live_processing_time_job,
         start_untimed_records,
         start_wordcount_stream,
     )
 
-    launch = args.launch
-    if len(launch) < 4:
-        raise SystemExit(
-            "usage: stream <brokers> <topics> <protocol> <group_id> [site_file] "
-            "--table PATH --checkpoint PATH"
-        )
-    brokers, topics, protocol, group_id = launch[:4]
-    records = read_broker_stream(
-        spark,
-        brokers=brokers,
-        topics=topics,
-        protocol=protocol,
-        group_id=group_id,
-        max_offsets_per_trigger=args.max_offsets_per_trigger,
-    )
+    try:
+        launch = Launch.of(args.launch)
+    except ValueError as e:
+        raise SystemExit(str(e)) from e
+    if not args.table and not args.store:
+        raise SystemExit("name a cell table with --table, a store with --store, or both")
+    store = pkgutil.resolve_name(args.store) if args.store else None
     settings = StreamSettings(
         table_path=args.table,
         checkpoint_path=args.checkpoint,
         trigger=args.interval,
         allowed_lateness=args.allowed_lateness,
+        put_cells=store(launch.site_file) if store else None,
+        strict=args.strict,
     )
+    records = launch.read(spark, args.max_offsets_per_trigger)
     by_record_time = args.period_by == "record-time"
     start = start_wordcount_stream if by_record_time else start_live_processing_time_job
     if by_record_time and args.allowed_lateness:
@@ -115,13 +115,11 @@ def maintain_table(spark: SparkSession, args: argparse.Namespace) -> None:
 
     table = CellTable(spark, args.path)
     if args.action == "compact":
-        print("current data:", table.compact())
+        table.compact(args.folder)
     elif args.action == "compact-files":
-        print("current data:", table.compact_files(args.files_per_version))
+        table.compact_files(args.folder, args.files)
     else:
-        if not args.tables_dir:
-            raise SystemExit("backfill needs the folder of the records table")
-        backfill_cells(spark, args.tables_dir, table)
+        backfill_cells(spark, args.folder, table)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -134,7 +132,9 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("params", nargs="*", help="name=value")
     stream = sub.add_parser("stream", help="start the continuous job on a broker")
     stream.add_argument("launch", nargs="+", help="brokers topics protocol group_id [site_file]")
-    stream.add_argument("--table", required=True)
+    stream.add_argument("--table")
+    stream.add_argument("--store", help="module:function")
+    stream.add_argument("--strict", action="store_true")
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--interval", default="2 seconds")
     stream.add_argument(
@@ -145,8 +145,8 @@ def main(argv: list[str] | None = None) -> None:
     table = sub.add_parser("table", help="maintain a cell table")
     table.add_argument("path")
     table.add_argument("action", choices=["compact", "compact-files", "backfill"])
-    table.add_argument("tables_dir", nargs="?", help="records folder, for backfill")
-    table.add_argument("--files-per-version", type=int)
+    table.add_argument("folder", help="the new table, or for backfill the records' folder")
+    table.add_argument("--files", type=int)
     sub.add_parser("jobs", help="list the jobs 'run' knows")
     args = parser.parse_args(argv)
 

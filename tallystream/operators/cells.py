@@ -2,7 +2,7 @@
 
 A cell is ``(row_key, family, qualifier)``; each write adds a version tagged with its
 ``batch_id``, and a reader sees the version with the highest ``batch_id``. Rows repeated
-exactly count once. All key comparisons are binary (Spark's default collation).
+exactly count once, and a cell whose latest value is null is deleted. All key comparisons are binary (Spark's default collation).
 
 Filters on row keys or qualifiers are applied before the latest-version aggregate, where
 they reach the Parquet scan as pushed filters.
@@ -25,8 +25,8 @@ CELL_KEY = ["row_key", "family", "qualifier"]
 TIMESTAMP_MAX_MS = 9_000_000_000_000_000
 
 
-def latest_cells(cells: DataFrame) -> DataFrame:
-    """The latest version of every cell: ``(row_key, family, qualifier, value, batch_id)``.
+def latest_versions(cells: DataFrame) -> DataFrame:
+    """The latest version of every cell, also of deleted ones, whose value is null.
 
     One aggregate with a partial stage: each map task keeps one row per cell, so a cell
     rewritten in every batch does not pile its versions into one reducer.
@@ -36,6 +36,11 @@ def latest_cells(cells: DataFrame) -> DataFrame:
     )
 
 
+def latest_cells(cells: DataFrame) -> DataFrame:
+    """The latest version of every cell: ``(row_key, family, qualifier, value, batch_id)``."""
+    return latest_versions(cells).where(F.col("value").isNotNull())
+
+
 def latest_cells_with_versions(cells: DataFrame) -> DataFrame:
     """Latest version of every cell plus ``versions``, its number of distinct batch ids.
 
@@ -48,7 +53,7 @@ def latest_cells_with_versions(cells: DataFrame) -> DataFrame:
         F.max_by("value", "batch_id").alias("value"),
         F.max("batch_id").alias("batch_id"),
         F.count(F.lit(1)).alias("versions"),
-    )
+    ).where(F.col("value").isNotNull())
 
 
 # Codes at or above this mark a value that is not a 4-byte count; code - mark is its length.
@@ -65,11 +70,11 @@ def latest_decoded(cells: DataFrame, *keys: str) -> DataFrame:
     aggregate with fixed-width state instead of a sort of the binary values.
     """
     code = F.when(is_count("value"), decode_count("value").cast("bigint")).otherwise(
-        F.lit(NOT_A_COUNT) + F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint")
+        F.lit(NOT_A_COUNT) + F.octet_length("value").cast("bigint")
     )
     latest = cells.groupBy(*CELL_KEY, *keys).agg(
         F.max_by(code, "batch_id").alias("_code"), F.max("batch_id").alias("batch_id")
-    )
+    ).where(F.col("_code").isNotNull())
     valid = F.col("_code") < F.lit(NOT_A_COUNT)
     return (
         latest.withColumn("valid", valid)

@@ -126,5 +126,5 @@ def backfill_cells(spark: SparkSession, tables_dir: str, table: CellTable) -> Ce
     """Recount all stored records by record-time period and replace those periods in
     ``table``: a recounted row ends up holding exactly its recounted words."""
     counts = records.count_per_period(messages(spark, tables_dir))
-    table.replace_periods(encode_cells(counts, table.family))
+    table.replace_rows(encode_cells(counts, table.family))
     return table

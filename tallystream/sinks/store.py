@@ -18,6 +18,8 @@ from __future__ import annotations
 import importlib.util
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
+from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame, Row
 
@@ -91,6 +93,26 @@ class _HappyBaseClient:
         self._conn.close()
 
 
+def read_site_file(path: str) -> dict[str, str]:
+    """The properties of a store's XML site file."""
+    properties = ElementTree.parse(path).getroot().iter("property")
+    return {p.findtext("name", ""): p.findtext("value", "") for p in properties}
+
+
+def thrift_store(site_file: str | None = None) -> Callable[[DataFrame], None]:
+    """Puts cells through the HBase Thrift server that a site file names.
+
+    Read are ``hbase.regionserver.thrift.ipaddress`` and ``hbase.regionserver.thrift.port``;
+    without a file, the server is on this machine.
+    """
+    site = read_site_file(site_file) if site_file else {}
+    factory = happybase_factory(
+        site.get("hbase.regionserver.thrift.ipaddress", "localhost"),
+        int(site.get("hbase.regionserver.thrift.port", 9090)),
+    )
+    return partial(write_cells_to_store, client_factory=factory)
+
+
 def happybase_factory(host: str, port: int = 9090) -> Callable[[], object]:
     """A client factory for an HBase Thrift server through ``happybase``.
 
@@ -105,4 +127,11 @@ def happybase_factory(host: str, port: int = 9090) -> Callable[[], object]:
     return factory
 
 
-__all__ = ["FAMILY", "StoreWriter", "happybase_factory", "write_cells_to_store"]
+__all__ = [
+    "FAMILY",
+    "StoreWriter",
+    "happybase_factory",
+    "read_site_file",
+    "thrift_store",
+    "write_cells_to_store",
+]

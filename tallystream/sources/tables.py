@@ -6,8 +6,7 @@
 * topics           the topic catalog
 * launches         submissions of the job with their command-line arguments
 
-Every reader passes an explicit schema: no inference pass over the files, and a cell
-table partitioned by ``batch_id`` reads its partition column as BIGINT.
+Every reader passes an explicit schema, which saves an inference pass over the files.
 """
 
 from __future__ import annotations
@@ -82,8 +81,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """A cell table: one Parquet file, or a folder partitioned by ``batch_id``."""
-    return read_table(spark, path, CELLS_SCHEMA)
+    """A cell table: one Parquet file, or a folder with files at any depth."""
+    return spark.read.schema(CELLS_SCHEMA).option("recursiveFileLookup", True).parquet(path)
 
 
 def read_batch_ranges(spark: SparkSession, path: str) -> DataFrame:

@@ -7,10 +7,13 @@ from tallystream.streaming.jobs import (
     start_watermarked_counts,
     start_wordcount_stream,
 )
+from tallystream.streaming.launch import Launch, start_live_store_job
 
 __all__ = [
+    "Launch",
     "StreamSettings",
     "start_live_processing_time_job",
+    "start_live_store_job",
     "start_untimed_records",
     "start_watermarked_counts",
     "start_wordcount_stream",

@@ -5,9 +5,8 @@ counts per 2-second record-time period -> preview + upsert into the cell table,
 table version per micro-batch. A period's records may arrive over several micro-batches,
 so the counts are a streaming aggregation in update mode: each batch emits the new
 totals of the (period, word) pairs it touched, and the upsert replaces those cells.
-Progress and state live in the checkpoint. Each batch's write is named by the stream and
-its epoch, and the table gives it a free version, so a batch replayed after a failure is
-stored once and other writers can share the table. With
+Progress and state live in the checkpoint. A batch replayed after a failure puts the same
+cells again, and other writers can share the table. With
 ``StreamSettings.allowed_lateness`` the job closes periods behind a watermark and its
 state stays bounded.
 
@@ -19,7 +18,7 @@ records without a time; ``start_untimed_records`` keeps them in a table of their
 ``start_live_processing_time_job`` keys each micro-batch by the time it ran and ignores
 record times; counts restart in every batch.
 
-Each batch's cells can also go to a wide-column store (``StreamSettings.store_client``).
+Each batch's cells go to a cell table, a wide-column store, or both (``StreamSettings``).
 """
 
 from __future__ import annotations
@@ -31,12 +30,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystream import PERIOD_MS, TABLE
+from tallystream import PERIOD_MS
 from tallystream.functions import period_end_ms, utf8_text, words
 from tallystream.operators.layout import encode_cells
 from tallystream.operators.records import RECORD_KEY, count_words
 from tallystream.sinks.cell_table import CellTable
-from tallystream.sinks.store import write_cells_to_store
 
 ROCKSDB_PROVIDER = (
     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -54,22 +52,25 @@ class StreamSettings:
     dropped, and records without a time are left to ``start_untimed_records``. Without it every period stays open and every record key is remembered for
     the life of the query, which is exact but lets state grow with the stream.
     ``preview_rows`` is the number of counts printed per batch.
-    ``store_client`` is a client factory for ``write_cells_to_store``; with it each batch's
-    cells are also put into ``store_table``. A replayed batch puts the same cells again.
+    ``table_path`` is the cell table; None for a job that only puts cells into a store.
+    ``put_cells(cells)`` puts a batch's cells into a wide-column store, for example
+    ``functools.partial(write_cells_to_store, client_factory=...)``. A replayed batch puts
+    the same cells again, and a batch without words puts none. With ``strict`` a record
+    with a null value stops the job; otherwise it has no words.
     ``on_batch(counts, epoch_id)`` runs after a batch is stored, for example to commit
     source positions or report metrics; if it raises, the query stops and a restart
     replays that batch.
     """
 
-    table_path: str
+    table_path: str | None
     checkpoint_path: str
     trigger: str = "available_now"
     allowed_lateness: str | None = None
     preview_rows: int = 10
     state_store: str | None = ROCKSDB_PROVIDER
     on_batch: Callable[[DataFrame, int], None] | None = None
-    store_client: Callable[[], object] | None = None
-    store_table: str = TABLE
+    put_cells: Callable[[DataFrame], None] | None = None
+    strict: bool = False
 
 
 def _trigger(writer, trigger: str):
@@ -96,31 +97,36 @@ def print_preview(counts: DataFrame, batch_label: str, rows: int) -> None:
         print(f"({r['batch_time_ms']} ms, {r['word']!r}, {r['cnt']})")
 
 
-def stream_id(spark: SparkSession, checkpoint_path: str) -> str:
-    """The id that Spark gave the stream when it first started from this checkpoint."""
-    return spark.read.json(f"{checkpoint_path.rstrip('/')}/metadata").first()["id"]
+def _store_counts(spark: SparkSession, settings: StreamSettings):
+    """The function that previews and stores the counts of one micro-batch."""
+    table = CellTable(spark, settings.table_path) if settings.table_path else None
 
-
-def _store_counts(table: CellTable, settings: StreamSettings, counts: DataFrame, epoch_id: int):
-    # Cache only when more than the write reads the batch's counts.
-    reused = settings.preview_rows > 0 or settings.on_batch or settings.store_client
-    if reused:
+    def store(counts: DataFrame, epoch_id: int) -> None:
+        # Cached, because the preview and each store read the batch's counts.
         counts = counts.persist()
-    try:
-        print_preview(counts, str(epoch_id), settings.preview_rows)
-        write = f"{stream_id(table.spark, settings.checkpoint_path)}-{epoch_id}"
-        if table.upsert(encode_cells(counts, table.family), write=write) is None:
-            # Stored before a restart; the stream's state still needs the batch computed.
-            counts.write.format("noop").mode("overwrite").save()
-        if settings.store_client is not None:
-            cells = encode_cells(counts, table.family)
-            write_cells_to_store(cells, settings.store_client, settings.store_table)
-        if settings.on_batch is not None:
-            settings.on_batch(counts, epoch_id)
-    finally:
-        if reused:
+        try:
+            print_preview(counts, str(epoch_id), settings.preview_rows)
+            # Computes every partition, which the stream's state needs, whatever is stored.
+            if counts.count():
+                cells = encode_cells(counts)
+                if table:
+                    table.upsert(cells)
+                if settings.put_cells:
+                    settings.put_cells(cells)
+            if settings.on_batch is not None:
+                settings.on_batch(counts, epoch_id)
+        finally:
             counts.unpersist()
 
+    return store
+
+
+def _value(settings: StreamSettings) -> Column:
+    """The record's value; in a strict job a null one is an error."""
+    if not settings.strict:
+        return F.col("value")
+    return F.coalesce("value", F.raise_error(F.lit("NULL_VALUE: a record has no value")))
+
 
 def _has_time() -> Column:
     """True for records that a watermark can place: it starts at the epoch."""
@@ -157,25 +163,25 @@ def start_wordcount_stream(
         distinct = records.dropDuplicates(RECORD_KEY)
         tokens = distinct.select(
             period_end_ms(F.unix_millis("timestamp"), period_ms).alias("batch_time_ms"),
-            F.explode(words(utf8_text("value"))).alias("word"),
+            F.explode(words(utf8_text(_value(settings)))).alias("word"),
         )
         counts = count_words(tokens, "batch_time_ms")
     else:
         # Group on the window itself so the watermark can close periods and evict them.
         timed = records.where(_has_time()).withWatermark("timestamp", settings.allowed_lateness)
         distinct = timed.dropDuplicatesWithinWatermark(RECORD_KEY)
-        tokens = distinct.select("timestamp", F.explode(words(utf8_text("value"))).alias("word"))
+        text = utf8_text(_value(settings))
+        tokens = distinct.select("timestamp", F.explode(words(text)).alias("word"))
         period = F.window("timestamp", f"{period_ms} milliseconds")
         counts = (
             tokens.groupBy(period.alias("period"), "word")
             .agg(F.count(F.lit(1)).alias("cnt"))
             .select(F.unix_millis(F.col("period.end")).alias("batch_time_ms"), "word", "cnt")
         )
-    table = CellTable(records.sparkSession, settings.table_path)
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", settings.checkpoint_path)
-        .foreachBatch(lambda counts, epoch_id: _store_counts(table, settings, counts, epoch_id))
+        .foreachBatch(_store_counts(records.sparkSession, settings))
     )
     return _trigger(writer, settings.trigger).start()
 
@@ -225,14 +231,14 @@ def start_live_processing_time_job(records: DataFrame, settings: StreamSettings)
     the same row key. It is not rounded, so two quick batches never share a key.
     """
     stamped = records.withColumn("_batch_time", F.current_timestamp())
-    table = CellTable(records.sparkSession, settings.table_path)
+    store_counts = _store_counts(records.sparkSession, settings)
 
     def store(batch: DataFrame, epoch_id: int) -> None:
         tokens = batch.select(
             F.unix_millis("_batch_time").alias("batch_time_ms"),
-            F.explode(words(utf8_text("value"))).alias("word"),
+            F.explode(words(utf8_text(_value(settings)))).alias("word"),
         )
-        _store_counts(table, settings, count_words(tokens, "batch_time_ms"), epoch_id)
+        store_counts(count_words(tokens, "batch_time_ms"), epoch_id)
 
     writer = stamped.writeStream.option(
         "checkpointLocation", settings.checkpoint_path

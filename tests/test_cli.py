@@ -46,12 +46,16 @@ def test_table_maintenance(spark, scratch):
     )
     table.upsert(rows)
     table.upsert(rows)
-    maintain_table(spark, argparse.Namespace(path=path, action="compact", tables_dir=None, files_per_version=1))
+
+    def run(at, action, folder):
+        maintain_table(spark, argparse.Namespace(path=at, action=action, folder=folder, files=1))
+
+    run(path, "compact", f"{path}-new")
+    table = CellTable(spark, f"{path}-new")
     assert table.stored().count() == 1
-    maintain_table(
-        spark, argparse.Namespace(path=path, action="backfill", tables_dir=tables("sf0.001"), files_per_version=1)
-    )
-    maintain_table(spark, argparse.Namespace(path=path, action="compact-files", tables_dir=None, files_per_version=2))
+    run(table.path, "backfill", tables("sf0.001"))
+    run(table.path, "compact-files", f"{path}-last")
+    table = CellTable(spark, f"{path}-last")
     assert table.latest().where("row_key = '1 ms'").count() == 1
     assert table.latest().count() == counting.encode_cells(spark, tables("sf0.001")).count() + 1
 
@@ -62,7 +66,8 @@ def test_table_maintenance(spark, scratch):
      (["--period-by", "processing-time"], "start_live_processing_time_job")],
 )
 def test_stream_starts_the_chosen_job(spark, scratch, monkeypatch, options, started):
-    from tallystream import sources, streaming
+    from tallystream import streaming
+    from tallystream.streaming import launch
 
     calls = []
 
@@ -70,7 +75,7 @@ def test_stream_starts_the_chosen_job(spark, scratch, monkeypatch, options, star
         def awaitTermination(self):
             calls.append("awaited")
 
-    monkeypatch.setattr(sources, "read_broker_stream", lambda spark, **options: options["topics"])
+    monkeypatch.setattr(launch, "read_broker_stream", lambda spark, **options: options["topics"])
     for name in ("start_wordcount_stream", "start_live_processing_time_job"):
         monkeypatch.setattr(
             streaming, name, lambda records, settings, name=name: calls.append(name) or Query()
@@ -82,3 +87,31 @@ def test_stream_starts_the_chosen_job(spark, scratch, monkeypatch, options, star
 def test_stream_launch_needs_four_arguments(spark, scratch):
     with pytest.raises(SystemExit):
         main(["stream", "b:9092", "t1", "SASL_SSL", "--table", scratch, "--checkpoint", scratch])
+
+
+def thrift_like(site_file):
+    """A store whose puts go nowhere."""
+    return lambda cells: site_file
+
+
+def test_stream_gets_its_store_from_the_site_file(spark, scratch, monkeypatch):
+    from tallystream import streaming
+    from tallystream.streaming import launch
+
+    started = []
+
+    class Query:
+        def awaitTermination(self):
+            pass
+
+    monkeypatch.setattr(launch, "read_broker_stream", lambda spark, **options: None)
+    monkeypatch.setattr(
+        streaming, "start_live_processing_time_job", lambda _, settings: started.append(settings) or Query()
+    )
+    args = ["stream", "b:9092", "t1", "SASL_SSL", "g", "/etc/site.xml", "--checkpoint", scratch]
+    options = ["--store", f"{__name__}:thrift_like", "--strict", "--period-by", "processing-time"]
+    main([*args, *options])
+    assert started[0].put_cells(None) == "/etc/site.xml"
+    assert started[0].strict and started[0].table_path is None
+    with pytest.raises(SystemExit):
+        main(args)

@@ -15,8 +15,10 @@ from tallystream.sinks import CellTable
 from tallystream.sources import read_record_stream
 from tallystream.sources.records import RECORDS_SCHEMA
 from tallystream.streaming import (
+    Launch,
     StreamSettings,
     start_live_processing_time_job,
+    start_live_store_job,
     start_untimed_records,
     start_watermarked_counts,
     start_wordcount_stream,
@@ -223,12 +225,11 @@ def test_stream_joins_a_table_that_already_has_versions(spark, scratch):
         [("1560335060000 ms", "word_counts", "a", b"\x00\x00\x00\x09"), ("1560335060000 ms", "word_counts", "q", b"\x00\x00\x00\x02")],
         "row_key string, family string, qualifier string, value binary",
     )
-    table.upsert(old, batch_id=7)
+    table.upsert(old)
     src = os.path.join(scratch, "in")
     write_files(src, [rows_at(["a b"], T0), rows_at(["a"], T0, first_offset=1)])
     start_wordcount_stream(read_record_stream(spark, src, max_files_per_trigger=1), s).awaitTermination()
     assert table_rows(spark, s.table_path) == {"1560335060000 ms": {"a": 2, "b": 1, "q": 2}}
-    assert min(v for v in table.versions() if v != 7) == 8
 
 
 def test_stream_keeps_its_batches_beside_other_writers(spark, scratch):
@@ -250,8 +251,7 @@ def test_stream_keeps_its_batches_beside_other_writers(spark, scratch):
             [("1 ms", "word_counts", "backfilled", bytearray(b"\0\0\0\1"))],
             "row_key string, family string, qualifier string, value binary",
         )
-        table.replace_periods(other)
-        table.compact()
+        table.replace_rows(other)
         run(10, "second")
         found = {r.qualifier for r in table.latest().collect()}
         assert found == {"first", "backfilled", "second"}
@@ -262,7 +262,7 @@ def test_failed_backfill_leaves_rows_as_they_were(spark, scratch):
     counts = spark.createDataFrame([(1000, "a", 1)], "batch_time_ms long, word string, cnt long")
     table.upsert(encode_cells(counts))
     with pytest.raises(Exception, match="COUNT_OVERFLOW"):
-        table.replace_periods(encode_cells(counts.withColumn("cnt", F.lit(2**31))))
+        table.replace_rows(encode_cells(counts.withColumn("cnt", F.lit(2**31))))
     assert [r.qualifier for r in table.latest().collect()] == ["a"]
 
 
@@ -279,26 +279,79 @@ def test_records_without_a_time_are_kept_beside_a_watermark(spark, scratch):
     assert [tuple(r) for r in counts] == [(0, "untimed", 1)]
 
 
-class FileClient:
-    """Writes each put to a file of its own."""
-
-    def __init__(self, folder):
-        self.folder = folder
-
-    def put(self, table, row_key, cells):
-        for column, value in cells.items():
-            name = f"{table},{row_key.decode()},{column.decode()},{int.from_bytes(value, 'big')}"
-            open(os.path.join(self.folder, name), "w").close()
-
-    def close(self):
-        pass
+def put_into(cells, folder):
+    """A store that Spark's own files stand for: every put adds to them."""
+    cells.write.mode("append").parquet(folder)
 
 
 def test_stream_puts_each_batch_into_a_store(spark, scratch):
     src, puts = os.path.join(scratch, "in"), os.path.join(scratch, "puts")
-    os.makedirs(puts)
     write_files(src, [rows_at(["a b"], T0), rows_at(["a"], T0, first_offset=1)])
-    s = settings_in(scratch, store_client=functools.partial(FileClient, puts), store_table="t")
+    s = settings_in(scratch, put_cells=functools.partial(put_into, folder=puts))
     start_wordcount_stream(read_record_stream(spark, src, max_files_per_trigger=1), s).awaitTermination()
-    cell = "t,1560335060000 ms,word_counts"
-    assert set(os.listdir(puts)) == {f"{cell}:a,1", f"{cell}:b,1", f"{cell}:a,2"}
+    found = {(r.row_key, r.qualifier, bytes(r.value)[-1]) for r in spark.read.parquet(puts).collect()}
+    assert found == {("1560335060000 ms", *cell) for cell in [("a", 1), ("b", 1), ("a", 2)]}
+    assert table_rows(spark, s.table_path) == {"1560335060000 ms": {"a": 2, "b": 1}}
+
+
+ARGS = ["b1:9092", "t1,t2,t1", "SASL_SSL", "g"]
+
+
+def live_job(spark, scratch, src, args=ARGS, **settings):
+    """Run the live job over record files; (the cells put, the site files its store got)."""
+    sites = []
+
+    def store(site_file):
+        sites.append(site_file)
+        return functools.partial(put_into, folder=os.path.join(scratch, "puts"))
+
+    s = StreamSettings(None, os.path.join(scratch, "ckpt"), **settings)
+    query = start_live_store_job(
+        spark, args, store, s, read=lambda job: read_record_stream(spark, src, job.topics, 1)
+    )
+    query.awaitTermination()
+    found = spark.read.parquet(os.path.join(scratch, "puts")).collect()
+    return [(r.row_key, r.family, r.qualifier, bytes(r.value).hex()) for r in found], sites
+
+
+def test_live_job_puts_one_row_per_batch_with_words(spark, scratch, capsys):
+    src = os.path.join(scratch, "in")
+    twice = rows_at(["a b a"], T0) + rows_at(["a b a"], T0)
+    write_files(src, [twice, rows_at(["  ", None], T0, topic="t2"), rows_at(["a"], T0, topic="t2"), rows_at(["x"], T0, topic="t3")])
+    cells, sites = live_job(spark, scratch, src, [*ARGS, "/etc/site.xml"])
+    assert sites == ["/etc/site.xml"]
+    rows = {}
+    for key, family, word, value in cells:
+        assert family == "word_counts"
+        rows.setdefault(key, {})[word] = value
+    assert [rows[key] for key in sorted(rows)] == [{"a": "00000004", "b": "00000002"}, {"a": "00000001"}]
+    assert "'a', 4)" in capsys.readouterr().out
+
+
+def test_live_job_puts_the_same_cells_when_a_batch_is_replayed(spark, scratch):
+    src = os.path.join(scratch, "in")
+    write_files(src, [rows_at(["a b a"], T0)])
+
+    def stop(counts, epoch_id):
+        raise RuntimeError("stopped before the batch was committed")
+
+    with pytest.raises(Exception, match="stopped before"):
+        live_job(spark, scratch, src, on_batch=stop)
+    cells, _ = live_job(spark, scratch, src)
+    assert len(cells) == 4
+    assert len(set(cells)) == 2
+
+
+def test_live_job_needs_four_arguments(spark, scratch):
+    with pytest.raises(ValueError, match="3 arguments"):
+        live_job(spark, scratch, scratch, ARGS[:3])
+    assert Launch.of([*ARGS, "/a", "/b"]).site_file is None
+
+
+@pytest.mark.parametrize("start", [start_wordcount_stream, start_live_processing_time_job])
+def test_strict_job_fails_on_a_null_value(spark, scratch, start):
+    src = os.path.join(scratch, "in")
+    write_files(src, [rows_at(["a", None], T0)])
+    with pytest.raises(Exception, match="NULL_VALUE"):
+        start(read_record_stream(spark, src), settings_in(scratch, strict=True)).awaitTermination()
+    assert table_rows(spark, os.path.join(scratch, "cells")) == {}
