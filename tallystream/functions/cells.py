@@ -34,6 +34,17 @@ def decode_count(value: Column | str) -> Column:
     return F.when(F.octet_length(value) == 4, signed.cast("int"))
 
 
+def encode_long(cnt: Column | str) -> Column:
+    """Eight big-endian bytes of a number, for totals that can outgrow a count."""
+    return F.unhex(F.lpad(F.hex(as_col(cnt).cast("bigint")), 16, "0"))
+
+
+def decode_long(value: Column | str) -> Column:
+    """An 8-byte big-endian signed integer, or null when the value is not exactly 8 bytes."""
+    value = as_col(value)
+    return F.when(F.octet_length(value) == 8, F.conv(F.hex(value), 16, -10).cast("bigint"))
+
+
 def is_count(value: Column | str) -> Column:
     """True when a stored value has the 4-byte count layout."""
     return F.coalesce(F.octet_length(as_col(value)) == 4, F.lit(False))

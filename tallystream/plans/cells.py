@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.operators import cells as ops
+from tallystream.operators.repair import repair_cells
 from tallystream.plans import _sql
 from tallystream.plans.common import count_cells, work_dir
 
@@ -304,3 +305,43 @@ SELECT p.batch_id, count(*) AS cells,
 FROM pairs p JOIN latest l USING (row_key, family, qualifier)
 GROUP BY p.batch_id
 """
+
+
+def repair_cell_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete row keys that lack their suffix and shorten 8-byte counts.
+
+    Writes a repaired cell table, and a quarantine table with the rows that stay unreadable or
+    give way to a complete key, as they were stored. Returns the repaired table.
+    """
+    out = work_dir(spark, "repaired_cells")
+    checked = repair_cells(count_cells(spark, tables_dir))
+    checked.write.partitionBy("status").parquet(out)
+    rows = spark.read.schema(checked.schema).parquet(out)
+    set_aside = rows.where("status != 'readable'")
+    set_aside.select("stored.row_key", "family", "qualifier", "stored.value", "batch_id", "status").write.parquet(
+        work_dir(spark, "cell_quarantine")
+    )
+    return rows.where("status = 'readable'").select("row_key", "family", "qualifier", "value", "batch_id")
+
+
+REPAIR_CELL_TABLE_SQL = """
+WITH rows AS (SELECT DISTINCT row_key, family, qualifier, value, batch_id FROM count_cells),
+decoded AS (
+  SELECT *, regexp_full_match(row_key, '[0-9]+') AS completed,
+         CASE WHEN octet_length(value) = 8 THEN ('0x' || hex(value))::UBIGINT::HUGEINT END AS u
+  FROM rows
+),
+counted AS (
+  SELECT *, CASE WHEN u >= 9223372036854775808 THEN u - 18446744073709551616 ELSE u END AS n
+  FROM decoded
+),
+repaired AS (
+  SELECT CASE WHEN completed THEN row_key || ' ms' ELSE row_key END AS row_key, family, qualifier,
+         CASE WHEN n BETWEEN -2147483648 AND 2147483647
+              THEN unhex(substr(hex(value), 9)) ELSE value END AS value, batch_id, completed
+  FROM counted
+)
+SELECT row_key, family, qualifier, value, batch_id FROM repaired
+WHERE regexp_full_match(row_key, '[0-9]+ ms') AND octet_length(value) = 4
+QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier, batch_id ORDER BY completed) = 1
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.functions import row_key, utf8_text, words
-from tallystream.operators import approx, layout, records
+from tallystream.operators import approx, layout, records, spikes
 from tallystream.plans import _sql
 from tallystream.plans.common import messages
 from tallystream.sources import subscribe
@@ -156,6 +156,43 @@ GROUP BY topic, batch_time_ms, word
 """
 
 
+def word_spikes(
+    spark: SparkSession, tables_dir: str, periods: int = 30, least: int = 10, times: int = 5
+) -> DataFrame:
+    """Words that suddenly occur ``times`` as often as in the periods before, and the topic
+    that drives each spike. Records without a time are left out."""
+    timed = messages(spark, tables_dir).where("timestampType >= 0")
+    recs = records.with_period(records.distinct_records(timed, "value", "timestamp"))
+    words_of_topics = recs.select(
+        "topic", "batch_time_ms", F.explode(words(utf8_text("value"))).alias("word")
+    )
+    counts = records.count_words(words_of_topics, "topic", "batch_time_ms")
+    return spikes.word_spikes(counts, periods, least, times)
+
+
+WORD_SPIKES_SQL = f"""
+WITH {_sql.RECORD_LINES},
+timed AS (
+  SELECT w.topic, w.batch_time_ms, w.word, count(*) AS cnt
+  FROM (SELECT topic, batch_time_ms, unnest({_sql.words_of("line")}) AS word
+        FROM lines WHERE ts_type >= 0) w
+  GROUP BY ALL
+),
+pooled AS (
+  SELECT batch_time_ms, word, CAST(sum(cnt) AS BIGINT) AS cnt,
+         arg_min(topic, (-cnt, topic)) AS topic, max(cnt) AS topic_cnt
+  FROM timed GROUP BY batch_time_ms, word
+),
+series AS (
+  SELECT *, CAST(coalesce(sum(cnt) OVER (
+    PARTITION BY word ORDER BY batch_time_ms RANGE BETWEEN 60000 PRECEDING AND 1 PRECEDING
+  ), 0) AS BIGINT) AS before FROM pooled
+)
+SELECT batch_time_ms, word, cnt, before, topic, topic_cnt FROM series
+WHERE cnt >= 10 AND 6 * cnt >= before
+"""
+
+
 # ---------------------------------------------------------------------------------
 # Layout
 
