@@ -36,14 +36,22 @@ class OwnNumbers(dict):
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """64-bit numbers, the lowest bytes of all first: high bytes are mostly 0 and compress."""
-    return np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Numbers from 0 on in as many bytes each as the largest needs, which come first.
+
+    The lowest bytes of all numbers stand together, then the next ones, so they compress.
+    """
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width]
+    return bytes([width]) + planes.tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    """The numbers that ``pack`` was given."""
-    planes = np.frombuffer(data, dtype=np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+    """The numbers that ``pack`` was given, as 64-bit ones."""
+    width = data[0]
+    planes = np.frombuffer(data, dtype=np.uint8, offset=1).reshape(width, -1)
+    out = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    out[:, :width] = planes.T
+    return out.view("<i8").ravel()
 
 
 def dictionary_parts(docs: DataFrame) -> int:
