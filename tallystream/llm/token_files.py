@@ -21,7 +21,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +37,11 @@ _MAGIC = b"TSI1"
 _HEADER = struct.Struct("<4s5I")
 _INDEX = np.dtype([("start", "<u4"), ("least", "<u4"), ("bits", "u1"), ("exceptions", "<u2")])
 _PATCH = np.dtype([("place", "<u2"), ("value", "<u4")])
-_IDS_PER_FILE = 4_000_000
-# Pieces of text whose ids a task remembers.
-_MOST_PIECES = 400_000
+_IDS_PER_FILE = 1_000_000
+# Bytes of pieces, with their ids, that a process remembers.
+_MOST_BYTES = 24 << 20
+# What Python needs for a remembered piece besides its characters and ids.
+_PIECE_BYTES = 180
 # White space other than single blanks and line feeds between words.
 _UNUSUAL = re.compile(r"[^\S \n]|[ \n][ \n]|\A[ \n]|[ \n]\Z")
 
@@ -135,13 +137,26 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        # Names of special tokens in a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
-        self.end_id = end_id
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.end = struct.pack("<I", end_id)
+        self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found]
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of the pieces; of all others, too, while memory allows."""
+        new = list(pieces.difference(self.known))
+        size = sum(map(len, new)) * 2 + _PIECE_BYTES * len(new)
+        if self.held + size > _MOST_BYTES:
+            self.known, self.held = {}, 0
+            new = list(pieces)
+            size = sum(map(len, new)) * 2 + _PIECE_BYTES * len(new)
+        self.held += size
+        for at in range(0, len(new), 10_000):
+            part = new[at : at + 10_000]
+            self.known.update(zip(part, self._encode(part), strict=True))
 
     def __call__(self, text: str) -> np.ndarray:
         if _UNUSUAL.search(text):
@@ -149,14 +164,17 @@ class _Encoder:
         elif text:
             pieces = text.replace("\n", " \n").replace(" ", "\0 ").replace("\0 \n", "\0\n\0")
             pieces = pieces.split("\0") if "\0" not in text else [text]
-            new = list(set(pieces).difference(self.known))
-            if len(self.known) + len(new) > _MOST_PIECES:
-                self.known, new = {}, list(set(pieces))
-            self.known.update(zip(new, map(tuple, self._encode(new)), strict=True))
-            ids = chain.from_iterable(map(self.known.__getitem__, pieces))
+            self._learn(set(pieces))
+            ids = b"".join(map(self.known.__getitem__, pieces))
         else:
-            ids = []
-        return np.append(np.fromiter(ids, dtype="<u4"), np.uint32(self.end_id)).astype("<u4")
+            ids = b""
+        return np.frombuffer(ids + self.end, dtype="<u4")
+
+
+@cache
+def _encoder(path: str, end_id: int) -> _Encoder:
+    """One encoder for a worker process, which runs many tasks."""
+    return _Encoder(path, end_id)
 
 
 def write_token_files(
@@ -176,7 +194,7 @@ def write_token_files(
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["value"])
 
         path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-        encoder = _Encoder(path, end_id)
+        encoder = _encoder(path, end_id)
         held, size, number = [], 0, 0
         for doc_id, text in rows(batches):
             held.append((doc_id, encoder((text or b"").decode("utf-8", "replace"))))
