@@ -66,6 +66,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder, for results that are read more than once."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job, inside the shared checkpoint folder."""
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

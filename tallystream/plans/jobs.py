@@ -15,7 +15,13 @@ from tallystream.operators import records
 from tallystream.operators.layout import encode_cells
 from tallystream.operators.reconcile import reconcile
 from tallystream.plans import _sql
-from tallystream.plans.common import count_cells, messages, table_path, work_dir
+from tallystream.plans.common import (
+    computed_once,
+    count_cells,
+    messages,
+    table_path,
+    work_dir,
+)
 from tallystream.sinks.cell_table import CellTable
 from tallystream.sources import read_record_stream
 from tallystream.streaming import (
@@ -93,7 +99,7 @@ def live_processing_time_counts(
 
 def reconcile_cells_with_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored cells that are missing, extra or different against a fresh recount."""
-    counts = records.count_per_period(messages(spark, tables_dir))
+    counts = computed_once(records.count_per_period(messages(spark, tables_dir)))
     return reconcile(counts, count_cells(spark, tables_dir))
 
 

@@ -4,7 +4,7 @@ no more shuffles than the work needs."""
 import pytest
 
 from tallystream.functions.periods import row_key_may_be_in
-from tallystream.plans import cells, counting, monitoring, offsets
+from tallystream.plans import cells, counting, jobs, monitoring, offsets
 from tests.conftest import tables
 
 NO_STREAM_JOBS = [
@@ -40,6 +40,12 @@ def test_topic_filter_and_pruning_reach_the_scan(spark):
     assert "key:" not in read_schema and "timestampType" not in read_schema
 
 
+def test_reconciling_recounts_once(spark):
+    plan = plan_of(jobs.reconcile_cells_with_records(spark, tables("sf0.001")))
+    # The recount is read from its checkpoint; the stored cells are the only table scanned.
+    assert "explode" not in plan and "messages.parquet" not in plan
+
+
 def test_row_range_filter_reaches_the_scan(spark):
     plan = plan_of(cells.scan_row_range(spark, tables("sf0.001")))
     assert "GreaterThanOrEqual(row_key" in plan and "LessThan(row_key" in plan
