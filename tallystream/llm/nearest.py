@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from tallystream.llm.saved import saved
 
 BRANCHES = 8
-# About as many leaves has the tree, whatever the table's size: queries then send the same
-# number of results at every size.
-LEAVES = 64
+# A leaf holds at most this part of the sample, whatever the table's size: queries then send
+# about the same number of results at every size.
+LEAF_SHARE = 1 / 16
 SAMPLE_ROWS = 32_768
 CALIBRATION_ROWS = 256
 # Vectors, and queries, of a leaf that one task compares.
@@ -167,7 +167,7 @@ class NearestIndex:
     beside different vectors counts with each of them. ``k`` is the largest result.
     """
 
-    def __init__(self, vectors: DataFrame, k: int = 5, recall: float = 0.93):
+    def __init__(self, vectors: DataFrame, k: int = 5, recall: float = 0.95):
         self.k = k
         self.spark = vectors.sparkSession
         self.vectors = saved(_valid(vectors), "vectors")
@@ -185,7 +185,7 @@ class NearestIndex:
         rows = sample.limit(SAMPLE_ROWS).toArrow()
         self.tree = MeansTree(
             _unit(_matrix(rows["vector"])) if rows.num_rows else np.zeros((0, 1)),
-            max(16, rows.num_rows // LEAVES),
+            max(16, int(rows.num_rows * LEAF_SHARE)),
         )
         tree = self.spark.sparkContext.broadcast(self.tree)
 
