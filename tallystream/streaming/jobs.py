@@ -35,6 +35,7 @@ from tallystream.functions import period_end_ms, utf8_text, words
 from tallystream.operators.layout import encode_cells
 from tallystream.operators.records import RECORD_KEY, count_words
 from tallystream.sinks.cell_table import CellTable
+from tallystream.streaming.replays import drop_replays
 
 ROCKSDB_PROVIDER = (
     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,8 +50,9 @@ class StreamSettings:
     interval such as ``"2 seconds"``. ``allowed_lateness`` (for example ``"15 minutes"``)
     bounds the job's state: replayed copies are remembered, and a period's counts kept
     open, only until the record-time watermark passes them; records arriving later are
-    dropped, and records without a time are left to ``start_untimed_records``. Without it every period stays open and every record key is remembered for
-    the life of the query, which is exact but lets state grow with the stream.
+    dropped, and records without a time are left to ``start_untimed_records``. Without it
+    every period stays open, and replayed copies are told by the ranges of offsets read so
+    far: exact for the life of the query, with state that grows with periods and offset gaps.
     ``preview_rows`` is the number of counts printed per batch.
     ``table_path`` is the cell table; None for a job that only puts cells into a store.
     ``put_cells(cells)`` puts a batch's cells into a wide-column store, for example
@@ -160,7 +162,7 @@ def start_wordcount_stream(
     """
     _use_state_store(records, settings)
     if settings.allowed_lateness is None:
-        distinct = records.dropDuplicates(RECORD_KEY)
+        distinct = drop_replays(records.select(*RECORD_KEY, "value", "timestamp"))
         tokens = distinct.select(
             period_end_ms(F.unix_millis("timestamp"), period_ms).alias("batch_time_ms"),
             F.explode(words(utf8_text(_value(settings)))).alias("word"),
