@@ -2,13 +2,15 @@
 
 Documents are dealt over groups at random, and each group is packed by best fit: pieces
 go, longest first, into the open sequence that they fill best. Where none has room, a new
-one is opened, of the length that costs least for the tokens expected in it. In the end
-every sequence shrinks to the shortest permitted length that holds its contents.
+one is opened. Every permitted length is tried on the pieces still to be packed, and the one
+that costs least for each token it would hold is taken. In the end every sequence shrinks to
+the shortest permitted length that holds its contents.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,10 +21,9 @@ from pyspark.sql import functions as F
 from tallystream.llm.saved import saved
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
-# Length at which attention costs as much as everything else in a training step.
-_ATTENTION_EVEN = 32_768
-# Share of a new sequence's free room that later pieces usually fill.
-_FILLED = 0.95
+# Length at which attention costs as much as everything else in a training step: with causal
+# attention about 12 times the width of the model.
+_ATTENTION_EVEN = 65_536
 
 
 def cost(length: int) -> float:
@@ -30,6 +31,19 @@ def cost(length: int) -> float:
     return length * (1 + length / _ATTENTION_EVEN)
 
 
+def _fill(room: int, sizes: Sequence[int], counts: Sequence[int], last: int, left: int) -> int:
+    """Tokens that fit into ``room``, always taking the largest piece that fits.
+
+    ``sizes`` are the distinct sizes in ascending order, of which those up to ``last`` are
+    still to be packed: ``left`` pieces of the last size, and ``counts`` of the others.
+    """
+    free, at = room, last
+    while at >= 0:
+        free -= sizes[at] * min(free // sizes[at], left if at == last else counts[at])
+        at = min(at, bisect_right(sizes, free)) - 1
+    return room - free
+
+
 def pack_pieces(
     sizes: Sequence[int], lengths: Sequence[int] = LENGTHS
 ) -> tuple[list[int], list[int]]:
@@ -39,20 +53,24 @@ def pack_pieces(
     """
     lengths = sorted(lengths)
     free: list[tuple[int, int]] = []
-    opened, used, where = [], [], [0] * len(sizes)
+    left = Counter(sizes)
+    distinct = sorted(left)
+    counts = [left[size] for size in distinct]
+    used, where = [], [0] * len(sizes)
     for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
         size = sizes[i]
         at = bisect_left(free, (size, -1))
         if at < len(free):
             room, number = free.pop(at)
         else:
+            last = bisect_left(distinct, size)
             room = min(
                 lengths[bisect_left(lengths, size) :],
-                key=lambda n: cost(n) / (size + _FILLED * (n - size) or 1),
+                key=lambda n: cost(n) / _fill(n, distinct, counts, last, left[size]),
             )
-            number = len(opened)
-            opened.append(room)
+            number = len(used)
             used.append(0)
+        left[size] -= 1
         where[i] = number
         used[number] += size
         if room > size:
