@@ -54,8 +54,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Mask secrets in the texts, and bring ``n_chars`` up to date."""
+    """Mask secrets in the texts, and bring ``n_chars``, if there is one, up to date."""
     masked = mask_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
