@@ -4,7 +4,8 @@
    few shingles can occur anywhere else.
 2. Documents with equal shingle sets are one class, represented by its smallest id.
 3. Representatives that share one of their first shingles, rare ones before common ones (a
-   prefix long enough that any two linked documents must share one), are one family.
+   prefix long enough that any two linked documents must share one), are one family. Large
+   families are cut by document size, as documents of very different size can't be linked.
 4. Families are searched in tasks of bounded size, each with an inverted index: the
    documents that occur in at least T of a document's lists are found by merging its
    short lists and probing the long ones.
@@ -15,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from heapq import merge
 from itertools import groupby
-from math import ceil, log2
+from math import ceil, log, log2
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,15 @@ from tallystream.llm.components import connected_components
 from tallystream.llm.repeats import repeat_filter
 from tallystream.llm.saved import saved
 from tallystream.llm.words import id_and_text, mix, rows, shingle_set
+from tallystream.operators.joins import broadcast_if_small
 
 # Documents that one task compares with each other.
 _GROUP = 2000
-# Shingles of so many documents come last in the order from which families are formed, so
-# that a passage found in many documents doesn't make one family of them.
-_COMMON = 16
+# Shingles are ordered by how many of these numbers of documents they reach when families
+# are formed, so that a passage found in many documents doesn't make one family of them.
+_COMMON = (8, 32, 128, 1024)
+# Copies of one text from which on their class isn't joined by a shuffle.
+_MANY_COPIES = 1000
 # How much more a probe of a long list costs than a merge step of a short one.
 _PROBE_COST = 0.001
 
@@ -69,9 +73,10 @@ def _as_hashes(data: bytes | None) -> np.ndarray:
 class _Links:
     """Documents compared one by one, each linked with similar earlier ones.
 
-    A document is compared with earlier ones only until it is known to be connected with
-    them, so the links returned form a forest and not all pairs of a group. Shingles and
-    inverted lists are flat arrays; Python numbers exist for one document at a time.
+    Documents come in order of falling size. Each is compared with earlier ones only until it
+    is known to be connected with them, so the links returned form a forest and not all pairs
+    of a group. Shingles and inverted lists are flat arrays; Python numbers exist for one
+    document at a time.
     """
 
     def __init__(self, shingles: list[np.ndarray], sizes: list[int], percent: int):
@@ -109,7 +114,8 @@ class _Links:
         """The earlier documents that the next one is linked with, one per component."""
         own = self.of(new)
         known = own[self.filled[own] > 0]
-        least = -(-self.percent * self.sizes[new] // 100)
+        # Earlier documents are at least as large, which raises the overlap that links need.
+        least = -(-2 * self.percent * self.sizes[new] // (100 + self.percent))
         linked = []
         if len(known) >= least:
             starts = self.starts[known]
@@ -137,7 +143,7 @@ def links_within(docs: pa.Table, percent: int) -> pa.Table:
 
     ``shingles`` are those that other documents may have too, ``n`` counts all.
     """
-    docs = docs.sort_by("doc_id")
+    docs = docs.sort_by([("n", "descending"), ("doc_id", "ascending")])
     ids = docs["doc_id"].to_pylist()
     shingles = [_as_hashes(data) for data in docs["shingles"].to_pylist()]
     index = _Links(shingles, docs["n"].to_pylist(), percent)
@@ -163,9 +169,11 @@ def jaccard_components(docs: DataFrame, percent: int = 75, words: int = 5) -> Da
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def full() -> pa.RecordBatch:
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            kinds = [*[pa.int64()] * 4, pa.bool_(), pa.binary()]
             columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)]
-            return pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "f1", "f2", "shingles"])
+            return pa.RecordBatch.from_arrays(
+                columns, ["doc_id", "n", "f1", "f2", "likely", "shingles"]
+            )
 
         out, held = [], 0
         for doc_id, text in rows(batches):
@@ -176,7 +184,9 @@ def jaccard_components(docs: DataFrame, percent: int = 75, words: int = 5) -> Da
                 int(np.sum(mix(own ^ np.uint64(salt)), dtype=np.uint64).view(np.int64))
                 for salt in (1, 2)
             )
-            out.append((doc_id, len(own), f1, f2, twice.tobytes() if likely else None))
+            out.append(
+                (doc_id, len(own), f1, f2, bool(likely), twice.tobytes() if likely else None)
+            )
             held += len(twice) if likely else 1
             if held > 500_000:
                 yield full()
@@ -184,10 +194,12 @@ def jaccard_components(docs: DataFrame, percent: int = 75, words: int = 5) -> Da
         if out:
             yield full()
 
-    schema = "doc_id long, n long, f1 long, f2 long, shingles binary"
+    schema = "doc_id long, n long, f1 long, f2 long, likely boolean, shingles binary"
     every = saved(id_and_text(docs).mapInArrow(sets, schema), "shingles")
-    likely = every.where("shingles is not null")
-    classes = likely.groupBy("n", "f1", "f2").agg(F.min("doc_id").alias("head"))
+    likely = every.where("likely")
+    classes = likely.groupBy("n", "f1", "f2").agg(
+        F.min("doc_id").alias("head"), F.count("*").alias("copies")
+    )
     heads = saved(
         likely.join(classes.select(F.col("head").alias("doc_id")).distinct(), "doc_id")
         .select("doc_id", "n", "shingles"),
@@ -197,7 +209,7 @@ def jaccard_components(docs: DataFrame, percent: int = 75, words: int = 5) -> Da
     # Once more among the representatives: shingles that only exact copies shared are out.
     sources = heads.select("doc_id", F.col("shingles").alias("text"))
     again, _ = repeat_filter(sources, _as_hashes)
-    common, _ = repeat_filter(sources, _as_hashes, least=_COMMON)
+    common, _ = repeat_filter(sources, _as_hashes, levels=_COMMON, max_bits=26)
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,6 +241,19 @@ def jaccard_components(docs: DataFrame, percent: int = 75, words: int = 5) -> Da
     family = connected_components(near.distinct())
     family = family.union(family.select("component", "component").distinct())
 
+    # Large families are cut into overlapping ranges of size: linked documents lie in the same
+    # step of the scale or in neighbouring ones. The margin makes up for rounding.
+    step = F.floor(F.log("n") / max(0.01, 1.001 * log(100 / percent)))
+    large = family.groupBy("component").count().where(F.col("count") > _GROUP)
+    cut = (
+        family.join(large, "component")
+        .join(heads.select(F.col("doc_id").alias("node"), "n"), "node")
+        .select("node", "component", F.explode(F.array(step, step - 1)).alias("range"))
+        .select("node", F.xxhash64("component", "range").alias("component"))
+    )
+    family = saved(family.join(large, "component", "left_anti").select("node", "component")
+                   .union(cut), "families")
+
     # Small families share a task; a large one is dealt over every pair of its parts.
     sizes = family.groupBy("component").count()
     parts = sizes.withColumn("parts", F.ceil(F.col("count") / _GROUP))
@@ -254,13 +279,23 @@ def jaccard_components(docs: DataFrame, percent: int = 75, words: int = 5) -> Da
         lambda group: links_within(group, percent), "u long, v long"
     )
     linked = connected_components(links).withColumnRenamed("node", "head")
-    members = (
-        classes.join(linked, "head", "left")
-        .select("n", "f1", "f2", F.coalesce("component", "head").alias("component_id"))
+    members = saved(
+        classes.join(linked, "head", "left").select(
+            "n", "f1", "f2", "copies", F.coalesce("component", "head").alias("component_id")
+        ),
+        "members",
+    )
+    # Classes of many copies are few and meet their documents without a shuffle.
+    hot = members.where(F.col("copies") >= _MANY_COPIES).drop("copies")
+    copies = likely.select("doc_id", "n", "f1", "f2")
+    same = ["n", "f1", "f2"]
+    found = copies.join(broadcast_if_small(hot), same).union(
+        copies.join(broadcast_if_small(hot), same, "left_anti").join(
+            members.where(F.col("copies") < _MANY_COPIES).drop("copies"), same
+        )
     )
-    return every.select("doc_id", "n", "f1", "f2").join(members, ["n", "f1", "f2"], "left").select(
-        "doc_id",
-        F.col("n").alias("n_shingles"),
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-        .alias("component_id"),
+    alone = every.where("not likely").select("doc_id", "n", F.col("doc_id").alias("component_id"))
+    return (
+        found.select("doc_id", "n", "component_id").union(alone)
+        .withColumnRenamed("n", "n_shingles")
     )

@@ -28,20 +28,23 @@ _SPREAD = 128
 
 
 class RepeatFilter:
-    """The merged sketch: one bit per counter, set where the count is high enough."""
+    """The merged sketch: for each level one bit per counter, set where the count reaches it."""
 
     def __init__(self, bits: int, table: np.ndarray):
         self.bits = bits
         self.table = table
 
     def __call__(self, items: np.ndarray) -> np.ndarray:
-        """True for each item that may occur often enough."""
-        found = np.ones(len(items), dtype=bool)
-        for row, multiplier in enumerate(_ROWS):
-            at = (items * np.uint64(multiplier)) >> np.uint64(64 - self.bits)
-            byte = self.table[row][at >> np.uint64(3)]
-            found &= (byte >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-        return found
+        """How many of the levels each item may reach; with one level, whether it may."""
+        reached = np.zeros(len(items), dtype=np.uint8)
+        for level in self.table:
+            found = np.ones(len(items), dtype=bool)
+            for row, multiplier in zip(level, _ROWS, strict=True):
+                at = (items * np.uint64(multiplier)) >> np.uint64(64 - self.bits)
+                byte = row[at >> np.uint64(3)]
+                found &= (byte >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            reached += found
+        return reached if len(self.table) > 1 else reached.astype(bool)
 
 
 def encode_counters(at: np.ndarray) -> bytes:
@@ -75,18 +78,19 @@ def repeat_filter(
     docs: DataFrame,
     items_of: Callable[[bytes | None], np.ndarray],
     counters_per_word: float = 4,
-    least: int = 2,
+    levels: tuple[int, ...] = (2,),
     max_bits: int = 29,
 ) -> tuple[Broadcast, int]:
     """Sketch ``items_of(text)`` over all documents.
 
-    Returns the broadcast ``RepeatFilter`` for items that occur ``least`` (at most 255)
-    times or more, and the bytes of text read. Each of the sketch's
-    two rows has up to ``counters_per_word`` counters for a word of the corpus, at most
-    ``2**max_bits``, so every task receives at most ``2**max_bits / 4`` bytes (128 MB). A
-    corpus of more than about ``2**max_bits`` words fills it: results stay the same, and
-    more items that occur once reach the exact grouping.
+    Returns the broadcast ``RepeatFilter``, which tells how many of the ascending ``levels``
+    (numbers of occurrences, at most 65,535) an item reaches, and the bytes of text read.
+    Each of the sketch's two rows has up to ``counters_per_word`` counters for a word of the
+    corpus, at most ``2**max_bits``, so every task receives at most ``2**max_bits / 4`` bytes
+    (128 MB) for each level. More than about ``2**max_bits`` items fill it: results stay the
+    same, and more items that occur once reach the exact grouping.
     """
+    least = max(levels)
     spark = docs.sparkSession
     source = id_and_text(docs)
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -114,12 +118,13 @@ def repeat_filter(
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def full() -> pa.RecordBatch:
-            packed = np.packbits(counts >= least, bitorder="little").tobytes()
+            reached = [np.packbits(counts >= level, bitorder="little") for level in levels]
+            packed = np.concatenate(reached).tobytes()
             return pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([packed], pa.binary())], ["part", "data"]
             )
 
-        part, counts = None, np.zeros(1 << span, dtype=np.uint8)
+        part, counts = None, np.zeros(1 << span, dtype=np.uint16)
         for batch in batches:
             for key, data in zip(batch.column(0), batch.column(1), strict=True):
                 if key.as_py() != part:
@@ -142,8 +147,10 @@ def repeat_filter(
         .sortWithinPartitions("part")
         .mapInArrow(merge, schema)
     )
-    table = np.zeros((len(_ROWS) << (bits - span), (1 << span) // 8), dtype=np.uint8)
+    ranges = len(_ROWS) << (bits - span)
+    table = np.zeros((len(levels), ranges, (1 << span) // 8), dtype=np.uint8)
     # One part after the other, so the driver holds little besides the table.
     for row in saved(merged, "sketch").toLocalIterator():
-        table[row.part] = np.frombuffer(row.data, dtype=np.uint8)
-    return spark.sparkContext.broadcast(RepeatFilter(bits, table.reshape(len(_ROWS), -1))), size
+        table[:, row.part] = np.frombuffer(row.data, dtype=np.uint8).reshape(len(levels), -1)
+    table = table.reshape(len(levels), len(_ROWS), -1)
+    return spark.sparkContext.broadcast(RepeatFilter(bits, table)), size
