@@ -1,6 +1,9 @@
 """Removal of passages that already stand earlier in the corpus.
 
-1. A count-min sketch over all 20-word windows tells which may occur more than once.
+1. Each 20-word window has an anchor, the eight words in it with the smallest hash. Neighbouring
+   windows mostly share theirs, so a text has about seven times fewer anchors than windows.
+   Equal windows have equal anchors: a count-min sketch over the anchors tells, without
+   loss, which windows may occur more than once.
 2. Only those windows are grouped exactly, by a 96-bit hash, to find the document in
    which each one first occurs. Tasks keep one entry per window before the shuffle, so a
    passage that stands in a third of all documents costs one entry per task.
@@ -17,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.llm.repeats import repeat_filter
+from tallystream.llm.repeats import RepeatFilter, repeat_filter
 from tallystream.llm.words import NO_ID, id_and_text, mix, rows, window_hashes, word_hashes
 
 _WINDOWS_PER_FLUSH = 1 << 20
 # Text bytes of one block of documents, and of the windows grouped in one go.
 _BLOCK_BYTES = 4_000_000
+_PRIME = (1 << 31) - 1
 
 _OUT = pa.schema(
     [
@@ -35,6 +39,49 @@ _OUT = pa.schema(
 )
 
 
+def _each(values: np.ndarray, span: int, least_or_most: np.ufunc) -> np.ndarray:
+    """The least or the largest of every ``span`` consecutive values."""
+    width = 1
+    while 2 * width <= span:
+        values = least_or_most(values[:-width], values[width:])
+        width *= 2
+    rest = span - width
+    return least_or_most(values[: len(values) - rest], values[rest:])
+
+
+def _phrases_and_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Hashes of all short phrases, the smallest in each window, and how many a window has."""
+    size = max(1, window * 2 // 5)
+    span = window - size + 1
+    if len(words) < window:
+        return words[:0], words[:0], span
+    phrases = window_hashes(words, size)
+    return phrases, _each(phrases, span, np.minimum), span
+
+
+def anchor_places(words: np.ndarray, window: int) -> np.ndarray:
+    """One hash for each place of the text that is the anchor of a window, ties included."""
+    phrases, anchors, span = _phrases_and_anchors(words, window)
+    if not len(anchors):
+        return phrases
+    # No anchor exceeds a phrase of its window, so an anchor equals the largest one around it.
+    around = _each(np.pad(anchors, span - 1), span, np.maximum)
+    return phrases[phrases == around]
+
+
+def likely_repeated(words: np.ndarray, window: int, shared: RepeatFilter) -> np.ndarray:
+    """Places of the windows whose anchor may occur more than once."""
+    _, anchors, _ = _phrases_and_anchors(words, window)
+    starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])[: len(anchors)])
+    lengths = np.diff(np.append(starts, len(anchors)))
+    return np.flatnonzero(np.repeat(shared(anchors[starts]), lengths))
+
+
+def _block_of(doc, blocks: int):
+    """Block of a document id, also for ids with a common step; for columns and arrays."""
+    return (doc % _PRIME + _PRIME) % _PRIME * 2_654_435_761 % 1_000_000_007 % blocks
+
+
 def _second_hash(words: np.ndarray, size: int) -> np.ndarray:
     """32 more bits per window, from other word hashes."""
     return (window_hashes(mix(words + np.uint64(1)), size) >> np.uint64(33)).astype(np.int32)
@@ -59,7 +106,7 @@ def remove_repeated_passages(
     Other columns of ``docs`` are not read.
     """
     shared, size = repeat_filter(
-        docs, lambda text: window_hashes(word_hashes(text or b""), window)
+        docs, lambda text: anchor_places(word_hashes(text or b""), window), counters_per_word=1
     )
     blocks = max(1, size // _BLOCK_BYTES)
 
@@ -90,7 +137,7 @@ def remove_repeated_passages(
         for doc_id, text in rows(batches):
             words = word_hashes(text or b"")
             keys = window_hashes(words, window)
-            at = np.flatnonzero(shared.value(keys))
+            at = likely_repeated(words, window, shared.value)
             if len(at):
                 doc = np.full(len(at), NO_ID if doc_id is None else doc_id, dtype=np.int64)
                 held.append((keys[at], _second_hash(words, window)[at], doc))
@@ -112,7 +159,7 @@ def remove_repeated_passages(
         first = np.ones(len(key), dtype=bool)
         first[1:] = (key[1:] != key[:-1]) | (check[1:] != check[:-1])
         key, doc = key[first], doc[first]
-        block = doc % blocks
+        block = _block_of(doc, blocks)
         order = np.lexsort((doc, block))
         key, doc, block = key[order], doc[order], block[order]
         at = np.flatnonzero(np.diff(block, prepend=-1))
@@ -138,8 +185,9 @@ def remove_repeated_passages(
         out = []
         for doc_id, text in rows(texts.select(["doc_id", "text"]).to_batches()):
             words = (text or b"").split()
-            keys = window_hashes(word_hashes(text or b""), window)
-            at = np.flatnonzero(shared.value(keys))
+            hashes = word_hashes(text or b"")
+            keys = window_hashes(hashes, window)
+            at = likely_repeated(hashes, window, shared.value)
             gone = np.zeros(len(words) + 1, dtype=np.int64)
             if len(at):
                 low, high = np.searchsorted(doc, NO_ID if doc_id is None else doc_id, "left"), 0
@@ -165,7 +213,7 @@ def remove_repeated_passages(
         .groupBy("bucket")
         .applyInArrow(first_documents, "block long, doc array<long>, key array<long>")
     )
-    place = F.pmod(F.coalesce("doc_id", F.lit(NO_ID)), F.lit(blocks))
+    place = _block_of(F.coalesce("doc_id", F.lit(NO_ID)), blocks)
     kept = (
         id_and_text(docs)
         .withColumn("block", place)
