@@ -7,7 +7,6 @@ document's probabilities are the means over all its bytes.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -22,7 +21,6 @@ from tallystream.llm.words import id_and_text, rows
 UNKNOWN = "und"
 # Longer words are read in pieces of so many bytes.
 _LONGEST = 24
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _pieces(word: bytes) -> list[bytes]:
@@ -118,7 +116,7 @@ def predict_language(docs: DataFrame, model: ByteGru, languages: list[str]) -> D
             names_out, scores = [], []
             for _, text in rows(iter([batch])):
                 own = (text or b"").split()
-                if own and _LETTER.search(text.decode("utf-8", "replace")):
+                if any(map(str.isalpha, (text or b"").decode("utf-8", "replace"))):
                     total = sums[np.fromiter(map(place.__getitem__, own), np.int64)].sum(axis=0)
                     best = int(total.argmax())
                     names_out.append(names[best])
