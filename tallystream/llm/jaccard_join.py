@@ -178,7 +178,7 @@ def jaccard_components(docs: DataFrame, percent: int = 75, words: int = 5) -> Da
         out, held = [], 0
         for doc_id, text in rows(batches):
             own = shingle_set(text, words)
-            twice = own[shared.value(own)]
+            twice = own[shared(own)]
             likely = len(own) and doc_id is not None and 100 * len(twice) >= percent * len(own)
             f1, f2 = (
                 int(np.sum(mix(own ^ np.uint64(salt)), dtype=np.uint64).view(np.int64))
@@ -218,11 +218,11 @@ def jaccard_components(docs: DataFrame, percent: int = 75, words: int = 5) -> Da
                 columns = (c.to_pylist() for c in batch.slice(i, 500).columns)
                 for doc_id, n, data in zip(*columns, strict=True):
                     own = _as_hashes(data)
-                    own = own[again.value(own)]
+                    own = own[again(own)]
                     # The first in the common order, one more than a linked document can lack.
                     spare = len(own) - -(-percent * n // 100) + 1
                     if spare > 0:
-                        order = np.argsort(common.value(own), kind="stable")[:spare]
+                        order = np.argsort(common(own), kind="stable")[:spare]
                         out.append((doc_id, n, own.tobytes(), own[order].view(np.int64)))
                 columns = zip(*out, strict=True) if out else ([], [], [], [])
                 kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]

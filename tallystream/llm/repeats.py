@@ -2,18 +2,22 @@
 
 Every task sketches its own rows and writes the sketch as short deltas between the
 counters it touched, about one byte for each item. The partition sketches are merged one
-range of counters at a time, and only one bit per counter comes back: "two or more".
+range of counters at a time, and only one bit per counter is kept: "two or more". These
+bits go from the shared folder to the executors as files, never through the driver's memory.
 A count-min estimate is never too low, so no repeated item is missed; an item seen once
 can be reported as repeated, and callers group what is reported exactly.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +32,29 @@ _SPREAD = 128
 
 
 class RepeatFilter:
-    """The merged sketch: for each level one bit per counter, set where the count reaches it."""
+    """The merged sketch: for each level one bit per counter, set where the count reaches it.
 
-    def __init__(self, bits: int, table: np.ndarray):
+    ``files`` names the files, added to the Spark context, that hold the bits. A task reads
+    them when it first asks; the filter itself is a few names.
+    """
+
+    def __init__(self, bits: int, levels: int, files: list[str]):
         self.bits = bits
-        self.table = table
+        self.levels = levels
+        self.files = files
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        span = min(self.bits, _RANGE_BITS)
+        ranges = len(_ROWS) << (self.bits - span)
+        table = np.zeros((self.levels, ranges, (1 << span) // 8), dtype=np.uint8)
+        for name in self.files:
+            with pq.ParquetFile(SparkFiles.get(name)) as file:
+                for batch in file.iter_batches(batch_size=8):
+                    for part, data in zip(*batch.columns, strict=True):
+                        own = np.frombuffer(data.as_buffer(), dtype=np.uint8)
+                        table[:, part.as_py()] = own.reshape(self.levels, -1)
+        return table.reshape(self.levels, len(_ROWS), -1)
 
     def __call__(self, items: np.ndarray) -> np.ndarray:
         """How many of the levels each item may reach; with one level, whether it may."""
@@ -80,13 +102,13 @@ def repeat_filter(
     counters_per_word: float = 4,
     levels: tuple[int, ...] = (2,),
     max_bits: int = 29,
-) -> tuple[Broadcast, int]:
+) -> tuple[RepeatFilter, int]:
     """Sketch ``items_of(text)`` over all documents.
 
-    Returns the broadcast ``RepeatFilter``, which tells how many of the ascending ``levels``
+    Returns the ``RepeatFilter``, which tells how many of the ascending ``levels``
     (numbers of occurrences, at most 65,535) an item reaches, and the bytes of text read.
     Each of the sketch's two rows has up to ``counters_per_word`` counters for a word of the
-    corpus, at most ``2**max_bits``, so every task receives at most ``2**max_bits / 4`` bytes
+    corpus, at most ``2**max_bits``, so every task reads at most ``2**max_bits / 4`` bytes
     (128 MB) for each level. More than about ``2**max_bits`` items fill it: results stay the
     same, and more items that occur once reach the exact grouping.
     """
@@ -147,10 +169,7 @@ def repeat_filter(
         .sortWithinPartitions("part")
         .mapInArrow(merge, schema)
     )
-    ranges = len(_ROWS) << (bits - span)
-    table = np.zeros((len(levels), ranges, (1 << span) // 8), dtype=np.uint8)
-    # One part after the other, so the driver holds little besides the table.
-    for row in saved(merged, "sketch").toLocalIterator():
-        table[:, row.part] = np.frombuffer(row.data, dtype=np.uint8).reshape(len(levels), -1)
-    table = table.reshape(len(levels), len(_ROWS), -1)
-    return spark.sparkContext.broadcast(RepeatFilter(bits, table)), size
+    files = saved(merged, "sketch").inputFiles()
+    for file in files:
+        spark.sparkContext.addFile(file)
+    return RepeatFilter(bits, len(levels), [posixpath.basename(file) for file in files]), size

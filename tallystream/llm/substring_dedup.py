@@ -137,7 +137,7 @@ def remove_repeated_passages(
         for doc_id, text in rows(batches):
             words = word_hashes(text or b"")
             keys = window_hashes(words, window)
-            at = likely_repeated(words, window, shared.value)
+            at = likely_repeated(words, window, shared)
             if len(at):
                 doc = np.full(len(at), NO_ID if doc_id is None else doc_id, dtype=np.int64)
                 held.append((keys[at], _second_hash(words, window)[at], doc))
@@ -187,7 +187,7 @@ def remove_repeated_passages(
             words = (text or b"").split()
             hashes = word_hashes(text or b"")
             keys = window_hashes(hashes, window)
-            at = likely_repeated(hashes, window, shared.value)
+            at = likely_repeated(hashes, window, shared)
             gone = np.zeros(len(words) + 1, dtype=np.int64)
             if len(at):
                 low, high = np.searchsorted(doc, NO_ID if doc_id is None else doc_id, "left"), 0
