@@ -23,6 +23,7 @@ from tallystream.streaming import (
     start_watermarked_counts,
     start_wordcount_stream,
 )
+from tallystream.streaming.jobs import FILE_MANAGER, LOCAL_FILES
 from tests.records import record_rows, records_df
 
 ARROW_SCHEMA = pa.schema(
@@ -218,6 +219,25 @@ def test_record_time_job_restart_neither_loses_nor_doubles(spark, scratch):
     assert table_rows(spark, s.table_path) == {"1560335060000 ms": {"a": 3, "b": 1, "c": 2}}
 
 
+def test_local_checkpoint_is_continued_with_plain_files(spark, scratch):
+    src, s = os.path.join(scratch, "in"), settings_in(scratch)
+    named = LOCAL_FILES.replace("FileSystemBased", "FileContextBased")
+
+    def manager_after_run(batches):
+        write_files(src, [rows_at(["a b"], T0, first_offset=i) for i in range(batches)])
+        start_wordcount_stream(read_record_stream(spark, src), s).awaitTermination()
+        return spark.conf.get(FILE_MANAGER, None)
+
+    try:
+        spark.conf.set(FILE_MANAGER, named)
+        assert manager_after_run(1) == named
+        spark.conf.unset(FILE_MANAGER)
+        assert manager_after_run(2) == LOCAL_FILES
+    finally:
+        spark.conf.unset(FILE_MANAGER)
+    assert table_rows(spark, s.table_path) == {"1560335060000 ms": {"a": 2, "b": 2}}
+
+
 def test_stream_joins_a_table_that_already_has_versions(spark, scratch):
     s = settings_in(scratch)
     table = CellTable(spark, s.table_path)
