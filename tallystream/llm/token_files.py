@@ -17,11 +17,13 @@ file system it knows; a line feed that its writer appends ends each file.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
-from collections.abc import Iterator
+from array import array
+from codecs import charmap_decode
+from collections.abc import Callable, Iterator
 from functools import cache
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +44,46 @@ _IDS_PER_FILE = 1_000_000
 _MOST_BYTES = 24 << 20
 # What Python needs for a remembered piece besides its characters and ids.
 _PIECE_BYTES = 180
-# White space other than single blanks and line feeds between words.
-_UNUSUAL = re.compile(r"[^\S \n]|[ \n][ \n]|\A[ \n]|[ \n]\Z")
+# White space other than single blanks and line feeds; a null character marks the ends of pieces.
+_UNUSUAL = [
+    *("  ", " \n", "\n ", "\n\n", "\0"),
+    *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"),
+]
+# Letters up to here are the same in every version of Unicode's tables since 2014.
+_LAST_LETTER = "\u052f"
+# Punctuation behind a word. An apostrophe isn't listed: it can start a piece like 's.
+_TAIL = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
+class _Pieces(dict):
+    """Asks ``find`` for what it doesn't hold."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, piece: str) -> bytes:
+        return self.find(piece)
+
+
+def _byte_letters() -> str:
+    """The character that stands for each byte in the byte-level model."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    return "".join(chr(b if b in shown else next(hidden)) for b in range(256))
+
+
+_BYTE_LETTERS = _byte_letters()
+_id = attrgetter("id")
+
+
+def _is_plain(word: str) -> bool:
+    return word.isalpha() and (word.isascii() or max(word) <= _LAST_LETTER)
+
+
+def _is_unusual(text: str) -> bool:
+    """True for white space other than single blanks and line feeds between words."""
+    return text[0] in " \n" or text[-1] in " \n" or any(x in text for x in _UNUSUAL)
 
 
 def encode_blocks(ids: np.ndarray) -> tuple[np.ndarray, bytes]:
@@ -126,45 +166,64 @@ def decode_file(data: bytes) -> tuple[int, int, list[tuple[int | None, np.ndarra
 
 
 class _Encoder:
-    """Encodes texts with a tokenizer, asking it only once for each piece it meets.
+    """Encodes texts with a tokenizer, remembering the ids of the pieces it met lately.
 
     The byte-level tokenizer never joins characters across a blank before a word or
     around a line feed, so the ids of a text are those of these pieces in turn. Texts with
-    other white space are encoded whole.
+    other white space are encoded whole. It never joins letters with punctuation either: a
+    plain word and the punctuation behind it go straight to the tokenizer's model.
     """
 
     def __init__(self, path: str, end_id: int):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.end = struct.pack("<I", end_id)
-        self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        split = self.tokenizer.pre_tokenizer
+        self.splits_words = (
+            self.tokenizer.normalizer is None
+            and isinstance(split, pre_tokenizers.ByteLevel)
+            and split.use_regex
+            and not split.add_prefix_space
+            # Added tokens are cut out first, also from within a word.
+            and not any(
+                (word := t.content.strip().rstrip(_TAIL)) == "" or _is_plain(word)
+                for t in self.tokenizer.get_added_tokens_decoder().values()
+            )
+        )
+        self.known, self.earlier = _Pieces(self._find), {}
         self.held = 0
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found]
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Remember the ids of the pieces; of all others, too, while memory allows."""
-        new = list(pieces.difference(self.known))
-        size = sum(map(len, new)) * 2 + _PIECE_BYTES * len(new)
-        if self.held + size > _MOST_BYTES:
-            self.known, self.held = {}, 0
-            new = list(pieces)
-            size = sum(map(len, new)) * 2 + _PIECE_BYTES * len(new)
-        self.held += size
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            self.known.update(zip(part, self._encode(part), strict=True))
+    def _encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _encode_piece(self, piece: str) -> bytes:
+        word = piece.rstrip(_TAIL)
+        if not self.splits_words or not _is_plain(word[1:] if word[:1] == " " else word):
+            return self._encode(piece)
+        spelled, _ = charmap_decode(word.encode(), "strict", _BYTE_LETTERS)
+        ids = array("I", [*map(_id, self.model.tokenize(spelled))]).tobytes()
+        return ids + self.known[piece[len(word) :]] if len(word) < len(piece) else ids
+
+    def _find(self, piece: str) -> bytes:
+        """The ids of a piece that isn't among the latest ones, which it joins."""
+        ids = self.earlier.get(piece)
+        if ids is None:
+            ids = self._encode_piece(piece)
+        self.held += _PIECE_BYTES + 2 * len(piece)
+        if self.held > _MOST_BYTES // 2:
+            self.earlier = dict(self.known)
+            self.known.clear()
+            self.held = 0
+        self.known[piece] = ids
+        return ids
 
     def __call__(self, text: str) -> np.ndarray:
-        if _UNUSUAL.search(text):
-            ids = self._encode([text])[0]
+        if text and _is_unusual(text):
+            ids = self._encode(text)
         elif text:
-            pieces = text.replace("\n", " \n").replace(" ", "\0 ").replace("\0 \n", "\0\n\0")
-            pieces = pieces.split("\0") if "\0" not in text else [text]
-            self._learn(set(pieces))
+            pieces = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
             ids = b"".join(map(self.known.__getitem__, pieces))
         else:
             ids = b""
