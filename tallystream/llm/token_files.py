@@ -41,7 +41,7 @@ _INDEX = np.dtype([("start", "<u4"), ("least", "<u4"), ("bits", "u1"), ("excepti
 _PATCH = np.dtype([("place", "<u2"), ("value", "<u4")])
 _IDS_PER_FILE = 1_000_000
 # Bytes of pieces, with their ids, that a process remembers.
-_MOST_BYTES = 24 << 20
+_MOST_BYTES = 96 << 20
 # What Python needs for a remembered piece besides its characters and ids.
 _PIECE_BYTES = 180
 # White space other than single blanks and line feeds; a null character marks the ends of pieces.
